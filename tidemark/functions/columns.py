@@ -20,6 +20,11 @@ def norm_symbol(c: str | Column) -> Column:
     return F.upper(F.trim(col(c)))
 
 
+def no_nan(c: str | Column) -> Column:
+    """NaN becomes null: vendors write NaN for a missing value."""
+    return F.nanvl(col(c), F.lit(None).cast("double"))
+
+
 def safe_div(a: str | Column, b: str | Column) -> Column:
     """a / b, null when b is 0 or null (ANSI division would raise)."""
     return F.try_divide(col(a), col(b))

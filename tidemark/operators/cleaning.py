@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import PRICE_COLS, SERIES_KEYS, norm_symbol
+from tidemark.functions.columns import PRICE_COLS, SERIES_KEYS, no_nan, norm_symbol
 from tidemark.operators.series import (
     BUCKET,
     DEFAULT_CHUNK_ROWS,
@@ -28,12 +28,17 @@ BAR_COLUMNS = ["symbol", "freq", "ts", *PRICE_COLS]
 def dedupe_deliveries(bars: DataFrame, keys: Sequence[str] = ("symbol", "freq", "ts")) -> DataFrame:
     """One row per bar key: the latest delivery wins, then the larger close.
 
-    The symbol is trimmed and upper-cased first.  A hash aggregate on the
+    Copies that still tie keep the most complete row (fewest nulls), then
+    the larger values, so the choice never depends on file order.
+    The symbol is trimmed and upper-cased first and NaN prices count as
+    missing (null).  A hash aggregate on the
     full key (fine-grained, so no hot group) with map-side partial merge.
     """
     keys = list(keys)
-    b = bars.withColumn("symbol", norm_symbol("symbol"))
-    winner = F.max_by(F.struct(*[F.col(c) for c in PRICE_COLS]), F.struct("ingested_at", "close"))
+    b = bars.withColumns({"symbol": norm_symbol("symbol"), **{c: no_nan(c) for c in PRICE_COLS[:4]}})
+    filled = sum(F.col(c).isNotNull().cast("int") for c in PRICE_COLS)
+    order = F.struct("ingested_at", "close", filled.alias("_n"), *[F.col(c) for c in PRICE_COLS])
+    winner = F.max_by(F.struct(*[F.col(c) for c in PRICE_COLS]), order)
     return b.groupBy(*keys).agg(winner.alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in PRICE_COLS])
 
 

@@ -151,30 +151,43 @@ def up_class(c: Column) -> Column:
     return F.when(c.isNull(), F.lit(None).cast("int")).when(c > 0, F.lit(1)).otherwise(F.lit(0))
 
 
-def trend_channel_cols(price: str, x: str, w: WindowSpec, lookback: int | None,
-                       k1: float = 1.0, k2: float = 2.0, min_points: int | None = None) -> dict[str, Column]:
-    """Least-squares line of log price on position over the rows before the current one.
-
-    The window is the ``lookback`` rows before row i (all earlier rows when
-    ``lookback`` is None).  ``mid`` is the fit at the last window point and
-    ``sigma`` the population std of the residuals, from window co-moments:
-    sigma^2 = (Syy - Sxy^2/Sxx) / n.  Bands are null when sigma is 0.
+def trend_channel_cols(price: str, w: WindowSpec, lookback: int,
+                       k1: float = 1.0, k2: float = 2.0) -> dict[str, Column]:
+    """Least-squares line of log price on position over the ``lookback`` rows before each row.
+
+    ``mid`` is the fit at the last window point and ``sigma`` the population
+    std of the residuals.  Bands are null when sigma is 0; everything is
+    null until ``lookback`` earlier rows exist.
+
+    A sliding frame of ``lookback`` rows would re-aggregate the whole frame
+    for every row.  Instead the window moments come from running sums in one
+    pass: with x = 0..L-1 over consecutive rows, Sxx and the mean of x are
+    constants, and Sy, Syy and Sum(j*y) are differences of prefix sums
+    taken ``1`` and ``L + 1`` rows back.  Log prices are centred on the
+    first value of the partition and positions count from its first row,
+    which keeps the sums small and exact to double precision.
     """
-    y = F.ln(F.col(price))
-    xc = F.col(x).cast("double")
-    f = w.rowsBetween(-lookback, -1) if lookback else w.rowsBetween(Window.unboundedPreceding, -1)
-    need = lookback if lookback else (min_points or 2)
-    n = F.count(y).over(f)
-    slope = F.regr_slope(y, xc).over(f)
-    icpt = F.regr_intercept(y, xc).over(f)
-    sxx = F.regr_sxx(y, xc).over(f)
-    syy = F.regr_syy(y, xc).over(f)
-    sxy = F.regr_sxy(y, xc).over(f)
-    last_x = F.max(xc).over(f)
-    ok = (n >= F.lit(need)) if not lookback else (n == F.lit(need))
-    mid = F.when(ok, icpt + slope * last_x)
-    var = F.greatest((syy - safe_div(sxy * sxy, sxx)) / n, F.lit(0.0))
-    sigma = F.when(ok, F.sqrt(var))
+    L = int(lookback)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    y0 = F.first(F.ln(F.col(price))).over(whole)
+    y = F.ln(F.col(price)) - y0
+    pos = F.row_number().over(w) - F.lit(1)
+
+    def window_sum(prefix: Column) -> Column:
+        return F.lag(prefix, 1).over(w) - F.coalesce(F.lag(prefix, L + 1).over(w), F.lit(0.0))
+
+    sy = window_sum(F.sum(y).over(upto))
+    syy = window_sum(F.sum(y * y).over(upto))
+    start = (pos - F.lit(L)).cast("double")
+    sjy = window_sum(F.sum(pos.cast("double") * y).over(upto)) - start * sy
+    sxx = L * (L * L - 1) / 12.0
+    xbar = (L - 1) / 2.0
+    sxy = sjy - F.lit(xbar) * sy
+    cyy = syy - sy * sy / F.lit(float(L))
+    full = pos >= F.lit(L)
+    mid = F.when(full, y0 + sy / F.lit(float(L)) + (sxy / F.lit(sxx)) * F.lit(xbar))
+    sigma = F.when(full, F.sqrt(F.greatest((cyy - sxy * sxy / F.lit(sxx)) / F.lit(float(L)), F.lit(0.0))))
     good = sigma > F.lit(1e-12)
     return {
         "mid": mid,

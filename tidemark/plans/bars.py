@@ -23,10 +23,15 @@ _CLEAN = ["symbol", "freq", "ts", *PRICE_COLS]
 # DuckDB: the clean bars as common table expressions, shared by the statements below.
 CLEAN_BARS_CTE = """
 _raw AS (
-  SELECT upper(trim(symbol)) AS symbol, freq, ts, open, high, low, close, volume, ingested_at FROM bars
+  SELECT upper(trim(symbol)) AS symbol, freq, ts,
+         CASE WHEN isnan(open) THEN NULL ELSE open END AS open, CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS low, CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         volume, ingested_at FROM bars
 ), _dedup AS (
   SELECT * FROM _raw
-  QUALIFY row_number() OVER (PARTITION BY symbol, freq, ts ORDER BY ingested_at DESC, close DESC NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY symbol, freq, ts ORDER BY ingested_at DESC, close DESC NULLS LAST,
+    (open IS NOT NULL)::INT + (high IS NOT NULL)::INT + (low IS NOT NULL)::INT + (close IS NOT NULL)::INT + (volume IS NOT NULL)::INT DESC,
+    open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, volume DESC NULLS LAST) = 1
 ), _kept AS (
   SELECT * FROM _dedup WHERE volume IS DISTINCT FROM 0
 ), _filled AS (
@@ -144,8 +149,8 @@ EMA_MACD_SQL = _sql("""
   FROM clean
 ), _e AS (
   SELECT symbol, freq, ts,
-         list_reduce(xs[-210:], (e, x) -> e + (2.0 / 13.0) * (x - e)) AS ema_12,
-         list_reduce(xs[-450:], (e, x) -> e + (2.0 / 27.0) * (x - e)) AS ema_26
+         list_reduce(xs[-210:], lambda e, x: e + (2.0 / 13.0) * (x - e)) AS ema_12,
+         list_reduce(xs[-450:], lambda e, x: e + (2.0 / 27.0) * (x - e)) AS ema_26
   FROM _lists
 )
 SELECT symbol, freq, ts, ema_12, ema_26, ema_12 - ema_26 AS macd FROM _e
@@ -256,8 +261,8 @@ ROLLING_RISK_REPORT_SQL = _sql("""
   WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 62 PRECEDING AND CURRENT ROW)
 ), _dd AS (
   SELECT *, list_reduce(
-      list_transform(rs, x -> {'w': 1 + x, 'p': 1 + x, 'd': 0.0}),
-      (s, t) -> {'w': s.w * t.w, 'p': greatest(s.p, s.w * t.w), 'd': least(s.d, s.w * t.w / greatest(s.p, s.w * t.w) - 1)}
+      list_transform(rs, lambda x: {'w': 1 + x, 'p': 1 + x, 'd': 0.0}),
+      lambda s, t: {'w': s.w * t.w, 'p': greatest(s.p, s.w * t.w), 'd': least(s.d, s.w * t.w / greatest(s.p, s.w * t.w) - 1)}
     ).d AS mdd
   FROM _w WHERE n = 63
 )
@@ -339,7 +344,7 @@ FROM _m
 
 def channel_rows(spark: SparkSession, root: str, lookback: int = 252, k1: float = 1.0, k2: float = 2.0) -> DataFrame:
     def build(df, w):
-        return df.withColumns(ind.trend_channel_cols("close", "row_no", w, lookback, k1, k2))
+        return df.withColumns(ind.trend_channel_cols("close", w, lookback, k1, k2))
     return ind.over_series(clean_series(spark, root, freq="1d"), K, lookback, 0, build)
 
 
@@ -435,10 +440,15 @@ def regime_features(spark: SparkSession, root: str) -> DataFrame:
 
 _DEDUP_CTE = """
 WITH _raw AS (
-  SELECT upper(trim(symbol)) AS symbol, freq, ts, open, high, low, close, volume, ingested_at FROM bars
+  SELECT upper(trim(symbol)) AS symbol, freq, ts,
+         CASE WHEN isnan(open) THEN NULL ELSE open END AS open, CASE WHEN isnan(high) THEN NULL ELSE high END AS high,
+         CASE WHEN isnan(low) THEN NULL ELSE low END AS low, CASE WHEN isnan(close) THEN NULL ELSE close END AS close,
+         volume, ingested_at FROM bars
 ), d AS (
   SELECT * FROM _raw
-  QUALIFY row_number() OVER (PARTITION BY symbol, freq, ts ORDER BY ingested_at DESC, close DESC NULLS LAST) = 1
+  QUALIFY row_number() OVER (PARTITION BY symbol, freq, ts ORDER BY ingested_at DESC, close DESC NULLS LAST,
+    (open IS NOT NULL)::INT + (high IS NOT NULL)::INT + (low IS NOT NULL)::INT + (close IS NOT NULL)::INT + (volume IS NOT NULL)::INT DESC,
+    open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST, volume DESC NULLS LAST) = 1
 )"""
 
 IMPUTE_MEDIAN_SQL = _DEDUP_CTE + """

@@ -331,3 +331,50 @@ FROM p GROUP BY 1
 def allocation_stats(spark: SparkSession, root: str) -> DataFrame:
     """Days long and in cash, mean weight, buys, sells and position changes of each signal run."""
     return pnl.allocation_stats(pnl.signal_rows(Tables(spark, root).signals, daily_clean(spark, root)))
+
+
+# ------------------------------------------------------- lookback members
+
+LOOKBACK_UNIVERSE_SQL = _sql(PANEL_CTE + """
+, pd AS (SELECT DISTINCT portfolio_id, ts FROM panel),
+n AS (
+  SELECT r.run_id, r.portfolio_id, pd.ts, row_number() OVER (PARTITION BY r.run_id ORDER BY pd.ts) - 1 AS i,
+    coalesce(r.lookback, 1) AS start, r.lookback, r.rebalance
+  FROM runs r JOIN pd ON pd.portfolio_id = r.portfolio_id
+), rb AS (SELECT * FROM n WHERE i >= start AND (i - start) % rebalance = 0),
+pn AS (SELECT n.run_id, n.i, p.symbol, p.close FROM n JOIN panel p ON p.portfolio_id = n.portfolio_id AND p.ts = n.ts)
+SELECT rb.run_id, rb.ts, pn.symbol, CAST(count(*) AS BIGINT) AS n_prices
+FROM rb JOIN pn ON pn.run_id = rb.run_id AND pn.i >= rb.i - coalesce(rb.lookback, rb.i) AND pn.i < rb.i
+GROUP BY rb.run_id, rb.ts, pn.symbol, rb.i, rb.lookback
+HAVING count(pn.close) = count(*) AND count(*) = coalesce(rb.lookback, rb.i)
+""")
+
+
+def lookback_members(panel: DataFrame, runs: DataFrame) -> DataFrame:
+    """Members with a close on every one of the ``lookback`` panel rows before each rebalance.
+
+    Lookbacks differ per run, so instead of a frame of data-dependent width
+    each member row carries the position of its latest gap before it; a
+    member is eligible at row i when that gap lies before i - L (or there is
+    none, for an unlimited lookback).  One window per (run, member).
+    """
+    dates = panel.select("portfolio_id", "ts").distinct()
+    sched = schedule(dates, runs).filter("is_rebalance").select("run_id", "ts", "row_no")
+    r = runs.select("run_id", "portfolio_id", "lookback")
+    w = Window.partitionBy("run_id").orderBy("ts")
+    numbered = dates.join(r, "portfolio_id").withColumn("row_no", (F.row_number().over(w) - 1).cast("long"))
+    rows = panel.join(numbered, ["portfolio_id", "ts"])
+    per = Window.partitionBy("run_id", "symbol").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
+    gap = F.last(F.when(F.col("close").isNull(), F.col("row_no")), True).over(per)
+    rows = rows.withColumn("_gap", gap).join(sched.select("run_id", "ts"), ["run_id", "ts"], "left_semi")
+    L = F.col("lookback")
+    ok = F.when(L.isNull(), F.col("_gap").isNull()).otherwise(
+        (F.col("row_no") >= L) & (F.col("_gap").isNull() | (F.col("_gap") < F.col("row_no") - L)))
+    return rows.filter(ok).select("run_id", "ts", "symbol", F.coalesce(L.cast("long"), F.col("row_no")).alias(
+        "n_prices"), "row_no", "portfolio_id")
+
+
+def lookback_universe(spark: SparkSession, root: str) -> DataFrame:
+    """For each run rebalance, the members with a full, gap-free price history over the lookback rows."""
+    return lookback_members(portfolio_panel(spark, root), Tables(spark, root).runs).select(
+        "run_id", "ts", "symbol", "n_prices")

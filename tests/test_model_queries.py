@@ -119,3 +119,34 @@ def test_confidence_example(spark):
     assert r.confidence == pytest.approx(0.5)
     assert r.entropy == pytest.approx(1.029653, abs=1e-6)
     assert r.gap == pytest.approx(0.2) and r.uncertain
+
+
+def test_model_store_round_trip_and_replace(spark, small, tmp_path):
+    path = str(tmp_path / "models")
+    fitted = fc.ridge_models(spark, small)
+    fc.save_models(fitted, path, "r1")
+    fc.save_models(fitted, path, "r2")
+    fc.save_models(fitted.limit(1), path, "r1")
+    assert fc.load_models(spark, path, "r1").count() == 1
+    assert fc.load_models(spark, path, "r2").count() == fitted.count()
+    got = fc.model_store(spark, small).toPandas().set_index("symbol")
+    want = fitted.toPandas().set_index("symbol")
+    assert sorted(got.index) == sorted(want.index)
+    for s in want.index:
+        assert list(got.loc[s, "coef"]) == list(want.loc[s, "coef"])
+        assert list(got.loc[s, "features"]) == fc.FEATURES
+
+
+def test_predict_latest_matches_manual_score(spark, small):
+    got = fc.predict_latest(spark, small).toPandas().set_index("symbol")
+    fitted = fc.ridge_models(spark, small).toPandas().set_index("symbol")
+    feats = fc.feature_frame(spark, small).dropna(subset=fc.FEATURES).toPandas()
+    assert set(got["status"]) <= {"ok", "no_model", "no_features"}
+    for sym, g in feats.groupby("symbol"):
+        last = g.sort_values("ts").iloc[-1]
+        if sym not in fitted.index:
+            assert got.loc[sym, "status"] == "no_model"
+            continue
+        m = fitted.loc[sym]
+        z = (last[fc.FEATURES].to_numpy(float) - np.array(m["means"])) / np.array(m["stds"])
+        assert got.loc[sym, "prediction"] == pytest.approx(m["intercept"] + z @ np.array(m["coef"]), rel=1e-9)

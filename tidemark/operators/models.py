@@ -49,22 +49,30 @@ def walk_forward_folds(rows: DataFrame, keys: Sequence[str], k: int = 5, row_no:
     return out.withColumn("role", F.when(i >= lo(F.col("fold")), "validation").otherwise("train"))
 
 
-def standardize_arrays(rows: DataFrame, keys: Sequence[str], cols: Sequence[str], fit: Column) -> DataFrame:
-    """Add ``x``: the columns z-scored with the mean and population std of the rows where ``fit`` holds.
+def fit_scaler(rows: DataFrame, keys: Sequence[str], cols: Sequence[str], fit: Column) -> DataFrame:
+    """Per key: ``means`` and ``stds`` arrays of the columns over rows where ``fit`` holds.
 
-    A zero std becomes 1.
+    Population std; a zero std is stored as 1 so scaling never divides by 0.
     """
     keys = list(keys)
     stats = rows.filter(fit).groupBy(*keys).agg(
-        *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(cols)],
-        *[F.stddev_pop(c).alias(f"_s{i}") for i, c in enumerate(cols)])
-    j = rows.join(stats, keys)
-    z = []
-    for i, c in enumerate(cols):
-        s = F.col(f"_s{i}")
-        z.append((F.col(c) - F.col(f"_m{i}")) / F.when(s == 0, F.lit(1.0)).otherwise(s))
-    return j.withColumn("x", F.array(*z)).drop(*[f"_m{i}" for i in range(len(cols))],
-                                                *[f"_s{i}" for i in range(len(cols))])
+        F.array(*[F.avg(c) for c in cols]).alias("means"),
+        F.array(*[F.stddev_pop(c) for c in cols]).alias("_sd"))
+    return stats.select(*keys, "means", F.transform("_sd", lambda s: F.when(s == 0, F.lit(1.0)).otherwise(s)).alias(
+        "stds"))
+
+
+def apply_scaler(rows: DataFrame, scaler: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Add ``x``: the columns in order, scaled with the key's means and stds (rows without a scaler drop)."""
+    keys = list(keys)
+    j = rows.join(scaler, keys)
+    z = [(F.col(c) - F.element_at("means", i + 1)) / F.element_at("stds", i + 1) for i, c in enumerate(cols)]
+    return j.withColumn("x", F.array(*z)).drop("means", "stds")
+
+
+def standardize_arrays(rows: DataFrame, keys: Sequence[str], cols: Sequence[str], fit: Column) -> DataFrame:
+    """Add ``x``: the columns z-scored with the mean and population std of the rows where ``fit`` holds."""
+    return apply_scaler(rows, fit_scaler(rows, keys, cols, fit), keys, cols)
 
 
 def normal_sums(rows: DataFrame, keys: Sequence[str], k: int, c: Column, d: Column) -> DataFrame:

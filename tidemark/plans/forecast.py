@@ -32,8 +32,8 @@ def target_rows(spark: SparkSession, root: str) -> DataFrame:
     return with_returns(daily_numbered(spark, root), back=1, fwd=1, more=more)
 
 
-def feature_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Daily rows with the model features and next-day targets, incomplete rows dropped."""
+def feature_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rows with the model features and next-day targets (nulls kept)."""
     def more(df, w):
         df = df.withColumns(lagged_return_cols(w))
         df = df.withColumns({
@@ -43,8 +43,12 @@ def feature_rows(spark: SparkSession, root: str) -> DataFrame:
         })
         return df.withColumn("future_return_1d_class", ind.up_class(F.col("future_return_1d")))
     rows = with_returns(daily_numbered(spark, root), back=14, fwd=1, more=more)
-    rows = rows.select("symbol", "ts", *FEATURES, "future_return_1d", "future_return_1d_class")
-    return rows.dropna(subset=[*FEATURES, "future_return_1d"])
+    return rows.select("symbol", "ts", *FEATURES, "future_return_1d", "future_return_1d_class")
+
+
+def feature_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Daily rows with every model feature and the next-day target present."""
+    return feature_frame(spark, root).dropna(subset=[*FEATURES, "future_return_1d"])
 
 
 # ---------------------------------------------------------------- splits
@@ -152,13 +156,18 @@ def roc_auc(spark: SparkSession, root: str) -> DataFrame:
 
 def model_rows(spark: SparkSession, root: str) -> DataFrame:
     """Feature rows with train/test roles and features standardized on the training rows."""
+    return _scaled(spark, root)[0]
+
+
+def _scaled(spark: SparkSession, root: str):
     rows = models.holdout_roles(feature_rows(spark, root), K)
-    return models.standardize_arrays(rows, K, FEATURES, F.col("role") == "train")
+    scaler = models.fit_scaler(rows, K, FEATURES, F.col("role") == "train")
+    return models.apply_scaler(rows, scaler, K, FEATURES), scaler
 
 
-def fit_ridge(spark: SparkSession, root: str, alpha: float = 1.0, min_train: int = 10) -> DataFrame:
-    """Per-symbol ridge regression of next-day return on standardized features, with test scores."""
-    rows = model_rows(spark, root)
+def ridge_models(spark: SparkSession, root: str, alpha: float = 1.0, min_train: int = 10) -> DataFrame:
+    """Per-symbol ridge fits with their scaler and test scores: one row per symbol."""
+    rows, scaler = _scaled(spark, root)
     train = rows.filter(F.col("role") == "train")
     fit = models.fit_ridge(train, K, len(FEATURES), "future_return_1d", alpha).filter(
         F.col("ok") & (F.col("n") >= min_train))
@@ -168,9 +177,67 @@ def fit_ridge(spark: SparkSession, root: str, alpha: float = 1.0, min_train: int
     scores = test.groupBy("symbol").agg(
         F.avg(e * e).alias("test_mse"),
         F.when(F.var_pop(y) > 0, F.lit(1.0) - F.sum(e * e) / (F.var_pop(y) * F.count(y))).alias("test_r2"))
-    return fit.join(scores, "symbol").select(
+    return fit.join(scores, "symbol").join(scaler, "symbol").select(
         "symbol", F.slice("beta", 2, len(FEATURES)).alias("coef"), F.element_at("beta", 1).alias("intercept"),
-        F.col("n").alias("n_train"), "test_mse", "test_r2")
+        F.col("n").alias("n_train"), "test_mse", "test_r2", "means", "stds")
+
+
+def fit_ridge(spark: SparkSession, root: str, alpha: float = 1.0, min_train: int = 10) -> DataFrame:
+    """Per-symbol ridge regression of next-day return on standardized features, with test scores."""
+    return ridge_models(spark, root, alpha, min_train).select(
+        "symbol", "coef", "intercept", "n_train", "test_mse", "test_r2")
+
+
+# ----------------------------------------------------------- model store
+
+MODEL_SCHEMA = ("run_id string, symbol string, target string, model string, features array<string>, "
+                "means array<double>, stds array<double>, coef array<double>, intercept double")
+
+
+def save_models(models_df: DataFrame, path: str, run_id: str, target: str = "future_return_1d",
+                model: str = "ridge", features=FEATURES) -> None:
+    """Write fitted per-symbol models under ``run_id``, replacing that run's earlier save only.
+
+    The table is partitioned by run id; dynamic partition overwrite
+    rewrites just this run's folder.
+    """
+    out = models_df.select(
+        F.lit(run_id).alias("run_id"), "symbol", F.lit(target).alias("target"), F.lit(model).alias("model"),
+        F.array(*[F.lit(f) for f in features]).alias("features"), "means", "stds", "coef", "intercept")
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
+
+
+def load_models(spark: SparkSession, path: str, run_id: str) -> DataFrame:
+    """The models saved under ``run_id`` (partition pruning reads only that run)."""
+    return spark.read.schema(MODEL_SCHEMA).parquet(path).filter(F.col("run_id") == F.lit(run_id))
+
+
+def model_store(spark: SparkSession, root: str, out: str | None = None, run_id: str = "r1") -> DataFrame:
+    """Save the per-symbol ridge models with scaler and feature order under a run id, and load them back."""
+    from tidemark.session import scratch_path
+
+    path = out or scratch_path(spark, "models")
+    save_models(ridge_models(spark, root), path, run_id)
+    return load_models(spark, path, run_id).select("run_id", "symbol", "features", "means", "stds", "coef",
+                                                   "intercept")
+
+
+def predict_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Score each symbol's latest complete feature row with its ridge model; a status says why not."""
+    from tidemark.operators.cleaning import latest_rows
+
+    feats = feature_frame(spark, root)
+    syms = feats.select("symbol").distinct()
+    latest = latest_rows(feats.dropna(subset=FEATURES).select("symbol", "ts", *FEATURES), K)
+    fitted = ridge_models(spark, root).select("symbol", "coef", "intercept", "means", "stds")
+    scaled = latest.join(fitted, K, "left")
+    z = [(F.col(c) - F.element_at("means", i + 1)) / F.element_at("stds", i + 1) for i, c in enumerate(FEATURES)]
+    beta = F.concat(F.array(F.col("intercept")), F.col("coef"))
+    scored = scaled.withColumn("prediction", models.linear_score(beta, F.array(*z)))
+    out = syms.join(scored.select("symbol", "ts", "prediction"), K, "left")
+    status = (F.when(F.col("ts").isNull(), "no_features").when(F.col("prediction").isNull(), "no_model")
+              .otherwise("ok"))
+    return out.select("symbol", "ts", "prediction", status.alias("status"))
 
 
 def fit_logistic(spark: SparkSession, root: str, C: float = 1.0, min_train: int = 10) -> DataFrame:

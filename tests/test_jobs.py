@@ -25,3 +25,11 @@ def test_portfolio_job_normalizes_optimal_weights(spark, medium):
     bad = out[out.status != "optimal"]
     assert bad["weight"].isna().all() and bad["amount"].isna().all()
     assert np.allclose(good["percent"], (100 * good["weight"]).round(2))
+
+
+def test_strategy_job_reports_every_evaluable_run(spark, medium):
+    rep = jobs.strategy_backtest_job(spark, medium).toPandas()
+    assert rep["run_id"].is_unique
+    assert set(rep["strategy"]) >= {"external", "ml_signal", "sharpe_ratio_rebalance"}
+    assert (rep["final_value"] > 0).all()
+    assert (rep["max_dd"] <= 0).all()

@@ -142,3 +142,53 @@ def portfolio_construction_job(spark: SparkSession, root: str, out: str | None =
     _write(weighted_metrics(rets, weights, mu, cov, t.portfolios), base, "metrics")
     rets.unpersist()
     return alloc
+
+
+# ---------------------------------------------------------- strategy job
+
+def strategy_weights(spark: SparkSession, root: str) -> DataFrame:
+    """(run_id, symbol, ts, weight) for every run, by its strategy.
+
+    Max-Sharpe weights hold daily; channel strategies give weights on
+    rebalance dates; external runs bring their own; signal runs hold the
+    signal's symbol fully or go to cash.  Missing weights count 0.
+    """
+    from tidemark.plans import strategy
+
+    t = Tables(spark, root)
+    parts = [
+        strategy.sharpe_rebalance(spark, root),
+        strategy.mean_reversion(spark, root),
+        strategy.region_scaled_reversion(spark, root),
+    ]
+    ext = pnl.normalize_weights(t.target_weights).select("run_id", "symbol", "ts", "weight")
+    scored = pnl.signal_rows(t.signals, daily_clean(spark, root))
+    sig = scored.select("run_id", "symbol", "ts", F.col("signal").cast("double").alias("weight")).unionByName(
+        scored.select("run_id", F.lit("CASH").alias("symbol"), "ts",
+                      (F.lit(1.0) - F.col("signal")).cast("double").alias("weight")))
+    out = ext.unionByName(sig)
+    for p in parts:
+        out = out.unionByName(p.select("run_id", "symbol", "ts", "weight"))
+    return out.withColumn("weight", F.coalesce("weight", F.lit(0.0)))
+
+
+def strategy_backtest_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Weights by strategy for every run, then daily returns, costs, value curves and a report per run.
+
+    Writes ``weights``, ``daily`` (returns, turnover, costs and values) and
+    ``report``; returns the report.
+    """
+    t = Tables(spark, root)
+    base = out or scratch_path(spark, "strategy_backtest")
+    weights = _write(strategy_weights(spark, root), base, "weights")
+    daily = daily_clean(spark, root)
+    cal = pnl.run_calendar(weights, daily)
+    held = pnl.held_weights(weights, cal, daily)
+    curve = _write(pnl.equity_curve(pnl.daily_pnl(held, t.runs, t.portfolios)), base, "daily")
+    summary = pnl.curve_summary(curve, "value", F.col("rf"))
+    costs = curve.groupBy("run_id").agg(
+        F.sum(F.col("turnover") * F.col("fee") * F.col("capital")).alias("total_fees"),
+        F.sum(F.col("turnover") * F.col("slippage") * F.col("capital")).alias("total_slippage"),
+        F.max_by("value", "ts").alias("final_value"))
+    report = t.runs.select("run_id", "strategy").join(summary, "run_id").join(costs, "run_id")
+    return _write(report, base, "report")

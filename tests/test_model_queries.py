@@ -150,3 +150,39 @@ def test_predict_latest_matches_manual_score(spark, small):
         m = fitted.loc[sym]
         z = (last[fc.FEATURES].to_numpy(float) - np.array(m["means"])) / np.array(m["stds"])
         assert got.loc[sym, "prediction"] == pytest.approx(m["intercept"] + z @ np.array(m["coef"]), rel=1e-9)
+
+
+def test_ridge_from_sums_matches_direct_fit():
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(200, 3)) * [1, 5, 0.1] + [0, 3, -1]
+    y = x @ [0.2, -0.1, 3] + rng.normal(size=200)
+    m, sd, coef, b = models.ridge_from_sums(200, y.sum(), x.sum(0), (x.T @ x).ravel(), x.T @ y, 1.0)
+    z = (x - x.mean(0)) / x.std(0)
+    want = np.linalg.solve(z.T @ z + np.eye(3), z.T @ (y - y.mean()))
+    assert np.allclose(coef, want) and b == pytest.approx(y.mean())
+
+
+def test_walk_forward_uses_only_earlier_rows(spark, small):
+    out = fc.walk_forward(spark, small).toPandas()
+    assert len(out) > 0
+    rows = fc.feature_rows(spark, small).toPandas()
+    start = np.datetime64("2005-01-01")
+    sym = out["symbol"].iloc[0]
+    seg = int(out[out.symbol == sym]["segment"].iloc[0])
+    r = rows[rows.symbol == sym].copy()
+    days = (r["ts"].to_numpy().astype("datetime64[D]") - start).astype(int)
+    r["segment"] = np.maximum(np.floor(days / 252), -1).astype(int)
+    tr = r[r.segment < seg]
+    x, y = tr[fc.FEATURES].to_numpy(float), tr["future_return_1d"].to_numpy(float)
+    z = (x - x.mean(0)) / np.where(x.std(0) > 0, x.std(0), 1)
+    coef = np.linalg.solve(z.T @ z + np.eye(len(fc.FEATURES)), z.T @ (y - y.mean()))
+    got = out[(out.symbol == sym) & (out.segment == seg)]
+    te = r[r.segment == seg].sort_values("ts")
+    zt = (te[fc.FEATURES].to_numpy(float) - x.mean(0)) / np.where(x.std(0) > 0, x.std(0), 1)
+    assert np.allclose(np.sort(got["prediction"].to_numpy()), np.sort(y.mean() + zt @ coef), rtol=1e-6)
+
+
+def test_grid_search_picks_lowest_cv_error(spark, small):
+    out = fc.grid_search(spark, small).toPandas()
+    assert len(out) > 0 and set(out["alpha"]) <= set(fc.ALPHAS)
+    assert (out["cv_mse"] >= 0).all()

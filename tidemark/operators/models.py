@@ -225,3 +225,43 @@ def roc_auc(scored: DataFrame, keys: Sequence[str], score: str, label: str) -> D
     n1, n0 = F.col("n_pos"), F.col("n_neg")
     auc = F.when((n1 > 0) & (n0 > 0), (F.col("_rs") - n1 * (n1 + 1) / F.lit(2.0)) / (n1 * n0))
     return g.select(*keys, "n_pos", "n_neg", auc.alias("auc"))
+
+
+def raw_sums(rows: DataFrame, keys: Sequence[str], cols: Sequence[str], target: str) -> DataFrame:
+    """Per key: n, sum y, sum y^2, sum x (array), sum x x' (flattened) and sum x y of raw features."""
+    keys = list(keys)
+    k = len(cols)
+    x = [F.col(c) for c in cols]
+    y = F.col(target)
+    aggs = [F.count(F.lit(1)).alias("n"), F.sum(y).alias("sy"), F.sum(y * y).alias("syy")]
+    aggs += [F.sum(x[i]).alias(f"_s{i}") for i in range(k)]
+    aggs += [F.sum(x[i] * x[j]).alias(f"_q{i}_{j}") for i in range(k) for j in range(i, k)]
+    aggs += [F.sum(x[i] * y).alias(f"_p{i}") for i in range(k)]
+    g = rows.groupBy(*keys).agg(*aggs)
+    return g.select(
+        *keys, "n", "sy", "syy",
+        F.array(*[F.col(f"_s{i}") for i in range(k)]).alias("sx"),
+        F.array(*[F.col(f"_q{min(i, j)}_{max(i, j)}") for i in range(k) for j in range(k)]).alias("sxx"),
+        F.array(*[F.col(f"_p{i}") for i in range(k)]).alias("sxy"))
+
+
+def ridge_from_sums(n, sy, sx, sxx, sxy, alpha: float):
+    """Ridge on standardized features from raw sums: (means, stds, coef, intercept).
+
+    Features are scaled with the rows' mean and population std (zero std
+    becomes 1), the intercept is unpenalized, so it equals the mean target.
+    """
+    import numpy as np
+
+    k = len(sx)
+    sx = np.asarray(sx, float)
+    sxx = np.asarray(sxx, float).reshape(k, k)
+    sxy = np.asarray(sxy, float)
+    m = sx / n
+    cov = sxx / n - np.outer(m, m)
+    sd = np.sqrt(np.maximum(np.diag(cov), 0.0))
+    sd = np.where(sd <= 1e-15, 1.0, sd)
+    zz = (sxx - n * np.outer(m, m)) / np.outer(sd, sd)
+    zy = (sxy - m * sy) / sd
+    coef = np.linalg.solve(zz + alpha * np.eye(k), zy)
+    return m, sd, coef, sy / n

@@ -254,3 +254,136 @@ def fit_logistic(spark: SparkSession, root: str, C: float = 1.0, min_train: int
     return fit.join(scores, "symbol").select(
         "symbol", F.slice("beta", 2, len(FEATURES)).alias("coef"), F.element_at("beta", 1).alias("intercept"),
         F.col("n").alias("n_train"), "test_accuracy")
+
+
+# ----------------------------------------------------------- walk forward
+
+SEGMENT_DAYS = 252
+WALK_SCHEMA = ("symbol string, segment long, means array<double>, stds array<double>, coef array<double>, "
+               "intercept double, n_train long")
+
+
+def _walk_fit(alpha: float, min_train: int):
+    import numpy as np
+    import pandas as pd
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for r in pdf.itertuples(index=False):
+            if r.n is None or r.n < min_train:
+                continue
+            m, sd, coef, b = models.ridge_from_sums(r.n, r.sy, r.sx, r.sxx, r.sxy, alpha)
+            if np.all(np.isfinite(coef)):
+                out.append((r.symbol, r.segment, m.tolist(), sd.tolist(), coef.tolist(), float(b), int(r.n)))
+        return pd.DataFrame(out, columns=["symbol", "segment", "means", "stds", "coef", "intercept", "n_train"])
+    return fit
+
+
+def walk_forward(spark: SparkSession, root: str, start: str = "2005-01-01 00:00:00", step_days: int = SEGMENT_DAYS,
+                 alpha: float = 1.0, min_train: int = 50) -> DataFrame:
+    """Retrain a ridge forecaster before each ``step_days`` segment on all earlier rows and score the segment.
+
+    Rows carry the segment their date falls in (segments of ``step_days``
+    calendar days from ``start``; earlier rows form segment -1, used only
+    for training).  Raw normal-equation sums per (symbol, segment) are
+    summed over all earlier segments with a window on that small table, so
+    each segment's model, with its own scaler, comes from aggregates without
+    copying rows.  Returns one out-of-sample prediction and signal per row.
+    """
+    rows = feature_rows(spark, root)
+    t0 = F.to_timestamp(F.lit(start))
+    seg = F.greatest(F.floor(F.date_diff(F.col("ts"), t0) / F.lit(step_days)), F.lit(-1)).cast("long")
+    rows = rows.withColumn("segment", seg)
+    sums = models.raw_sums(rows, ["symbol", "segment"], FEATURES, "future_return_1d")
+    from pyspark.sql import Window
+
+    before = Window.partitionBy("symbol").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
+    k = len(FEATURES)
+
+    def csum(c, size):
+        arr = F.collect_list(c).over(before)
+        return F.aggregate(arr, F.array_repeat(F.lit(0.0), size), lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
+
+    train = sums.select(
+        "symbol", "segment", F.sum("n").over(before).alias("n"), F.sum("sy").over(before).alias("sy"),
+        csum(F.col("sx"), k).alias("sx"), csum(F.col("sxx"), k * k).alias("sxx"), csum(F.col("sxy"), k).alias("sxy"))
+    fitted = train.filter(F.col("segment") >= 0).groupBy("symbol").applyInPandas(_walk_fit(alpha, min_train),
+                                                                                   WALK_SCHEMA)
+    scored = rows.filter(F.col("segment") >= 0).join(fitted, ["symbol", "segment"])
+    z = [(F.col(c) - F.element_at("means", i + 1)) / F.element_at("stds", i + 1) for i, c in enumerate(FEATURES)]
+    pred = F.col("intercept") + F.aggregate(F.zip_with("coef", F.array(*z), lambda a, b: a * b), F.lit(0.0),
+                                            lambda acc, v: acc + v)
+    return scored.select("symbol", "ts", "segment", "n_train", pred.alias("prediction"),
+                         F.when(pred > 0, F.lit(1)).otherwise(F.lit(0)).alias("signal"),
+                         F.col("future_return_1d").alias("actual"))
+
+
+# ------------------------------------------------------------ grid search
+
+ALPHAS = [0.01, 0.1, 1.0, 10.0]
+GRID_SCHEMA = "symbol string, alpha double, fold int, train_mse double, val_mse double"
+
+
+def grid_search(spark: SparkSession, root: str, alphas=ALPHAS, k: int = 5) -> DataFrame:
+    """Walk-forward cross-validated ridge penalty per symbol, refit on all training rows, scored on holdout.
+
+    Folds come from the training rows (k validation blocks, each trained on
+    every earlier row).  Each (symbol, fold) reduces to raw sums, every
+    penalty is solved from them, and validation errors are aggregates of
+    the scored rows.  Reports the best penalty's mean fold error beside the
+    refit model's holdout error.
+    """
+    rows = models.holdout_roles(feature_rows(spark, root), K)
+    train = rows.filter(F.col("role") == "train").drop("role")
+    test = rows.filter(F.col("role") == "test")
+    n = train.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
+    folds = models.walk_forward_folds(train.join(n, "symbol"), K, k).withColumnRenamed("role", "fold_role")
+    sums = models.raw_sums(folds.filter(F.col("fold_role") == "train"), ["symbol", "fold"], FEATURES,
+                           "future_return_1d")
+    import pandas as pd
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for r in pdf.itertuples(index=False):
+            if r.n < 10:
+                continue
+            for a in alphas:
+                m, sd, coef, b = models.ridge_from_sums(r.n, r.sy, r.sx, r.sxx, r.sxy, a)
+                out.append((r.symbol, int(r.fold), float(a), m.tolist(), sd.tolist(), coef.tolist(), float(b)))
+        return pd.DataFrame(out, columns=["symbol", "fold", "alpha", "means", "stds", "coef", "intercept"])
+
+    fits = sums.groupBy("symbol").applyInPandas(
+        solve, "symbol string, fold int, alpha double, means array<double>, stds array<double>, "
+               "coef array<double>, intercept double")
+    z = [(F.col(c) - F.element_at("means", i + 1)) / F.element_at("stds", i + 1) for i, c in enumerate(FEATURES)]
+    pred = F.col("intercept") + F.aggregate(F.zip_with("coef", F.array(*z), lambda a, b: a * b), F.lit(0.0),
+                                            lambda acc, v: acc + v)
+    err = (F.col("future_return_1d") - pred) ** 2
+    scored = folds.join(fits, ["symbol", "fold"]).withColumn("_e", err)
+    per_fold = scored.groupBy("symbol", "alpha", "fold").agg(
+        F.avg(F.when(F.col("fold_role") == "train", F.col("_e"))).alias("train_mse"),
+        F.avg(F.when(F.col("fold_role") == "validation", F.col("_e"))).alias("val_mse"))
+    mean = per_fold.groupBy("symbol", "alpha").agg(F.avg("val_mse").alias("cv_mse"), F.avg("train_mse").alias(
+        "cv_train_mse"))
+    best = mean.groupBy("symbol").agg(F.min_by(F.struct("alpha", "cv_mse", "cv_train_mse"), "cv_mse").alias("_b"))
+    best = best.select("symbol", F.col("_b.alpha").alias("alpha"), F.col("_b.cv_mse").alias("cv_mse"),
+                       F.col("_b.cv_train_mse").alias("cv_train_mse"))
+    full = models.raw_sums(train, ["symbol"], FEATURES, "future_return_1d").join(best, "symbol")
+
+    def refit(pdf: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        for r in pdf.itertuples(index=False):
+            m, sd, coef, b = models.ridge_from_sums(r.n, r.sy, r.sx, r.sxx, r.sxy, r.alpha)
+            out.append((r.symbol, float(r.alpha), float(r.cv_mse), float(r.cv_train_mse), m.tolist(), sd.tolist(),
+                        coef.tolist(), float(b), int(r.n)))
+        return pd.DataFrame(out, columns=["symbol", "alpha", "cv_mse", "cv_train_mse", "means", "stds", "coef",
+                                          "intercept", "n_train"])
+
+    final = full.groupBy("symbol").applyInPandas(
+        refit, "symbol string, alpha double, cv_mse double, cv_train_mse double, means array<double>, "
+               "stds array<double>, coef array<double>, intercept double, n_train long")
+    hold = test.join(final, "symbol").withColumn("_e", err).groupBy("symbol").agg(
+        F.avg("_e").alias("test_mse"), F.count(F.lit(1)).alias("n_test"))
+    return final.join(hold, "symbol", "left").select(
+        "symbol", "alpha", "cv_mse", "cv_train_mse", "n_train", "n_test", "test_mse", "coef", "intercept",
+        "means", "stds", F.array(*[F.lit(c) for c in FEATURES]).alias("features"))

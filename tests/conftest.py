@@ -14,7 +14,7 @@ def data_root(scale: str) -> str:
 def spark():
     from tidemark.session import build_session
 
-    s = build_session("local[4]", "tidemark-tests", shuffle_partitions=8)
+    s = build_session("local[4]", "tidemark-tests", shuffle_partitions=8, driver_memory="6g")
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()

@@ -192,3 +192,22 @@ def strategy_backtest_job(spark: SparkSession, root: str, out: str | None = None
         F.max_by("value", "ts").alias("final_value"))
     report = t.runs.select("run_id", "strategy").join(summary, "run_id").join(costs, "run_id")
     return _write(report, base, "report")
+
+
+# --------------------------------------------------------- training job
+
+def forecast_training_job(spark: SparkSession, root: str, out: str | None = None, run_id: str = "train") -> DataFrame:
+    """Features, a cross-validated ridge penalty per symbol, refit, stored models and score reports.
+
+    Writes ``features``, ``search`` (best penalty, fold and holdout errors
+    per symbol) and the model store (``models``, keyed by run id); returns
+    the search report.
+    """
+    from tidemark.plans import forecast
+    from tidemark.plans.features import build_features
+
+    base = out or scratch_path(spark, "forecast_training")
+    _write(build_features(spark, root), base, "features")
+    search = _write(forecast.grid_search(spark, root), base, "search")
+    forecast.save_models(search, os.path.join(base, "models"), run_id)
+    return search.select("symbol", "alpha", "cv_mse", "cv_train_mse", "n_train", "n_test", "test_mse")

@@ -18,6 +18,7 @@ from tidemark.functions.columns import PERIODS_PER_YEAR, norm_symbol, safe_div
 from tidemark.operators import cleaning, panel
 from tidemark.operators.series import running_max
 from tidemark.plans.bars import _sql, clean_series, with_returns
+from tidemark.session import materialize
 from tidemark.sources.tables import Tables
 
 N = PERIODS_PER_YEAR
@@ -58,12 +59,14 @@ def daily_clean(spark: SparkSession, root: str) -> DataFrame:
 
 
 def portfolio_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Each portfolio's members on its calendar, computed once and stored (several plans read it)."""
     t = Tables(spark, root)
-    return panel.align_panel(daily_clean(spark, root), t.universe, t.portfolios)
+    return materialize(panel.align_panel(daily_clean(spark, root), t.universe, t.portfolios))
 
 
 def portfolio_returns_complete(spark: SparkSession, root: str) -> DataFrame:
-    return panel.complete_returns(portfolio_panel(spark, root))
+    """Complete-date member returns, computed once and stored (covariance plans read them several times)."""
+    return materialize(panel.complete_returns(portfolio_panel(spark, root)))
 
 
 def daily_returns(spark: SparkSession, root: str) -> DataFrame:

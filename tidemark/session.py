@@ -61,3 +61,15 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     base = ensure_checkpoint_dir(spark)
     import uuid
     return os.path.join(base, "tidemark", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and return a DataFrame reading it.
+
+    Used for intermediates that several branches of a plan read (a panel,
+    complete returns): each branch then scans the stored rows instead of
+    recomputing them, and lineage is cut, so a lost executor recomputes
+    nothing upstream.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

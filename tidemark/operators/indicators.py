@@ -53,7 +53,7 @@ def sma(c: str, w: WindowSpec, n: int) -> Column:
     return rolling(F.avg, c, w, n)
 
 
-def ema_depth(span: int, tol: float = 1e-16) -> int:
+def ema_depth(span: int, tol: float = 1e-14) -> int:
     """Rows after which an older value's weight in an EMA of ``span`` drops below ``tol``."""
     a = 2.0 / (span + 1.0)
     return int(math.ceil(math.log(tol) / math.log(1.0 - a))) + 1
@@ -63,8 +63,9 @@ def ema(c: str, w: WindowSpec, span: int) -> Column:
     """e0 = x0; e = e + a (x - e), a = 2/(span + 1); no warm-up nulls.
 
     The recursion is folded over the last ``ema_depth(span)`` rows: older
-    rows weigh less than 1e-16, so the result equals the full recursion to
-    double precision, and the frame is bounded (a halo can cover it).
+    rows weigh less than 1e-14 in total, so the result equals the full
+    recursion to within 1e-14 relative, and the frame is bounded (a halo
+    can cover it).
     """
     a = 2.0 / (span + 1.0)
     k = ema_depth(span)

@@ -62,3 +62,13 @@ def epoch_seconds(ts: str | Column) -> Column:
 
 def annualized(c: Column, n: int = PERIODS_PER_YEAR) -> Column:
     return c * F.lit(float(n) ** 0.5)
+
+
+def utc_timestamp(text: str) -> Column:
+    """A timestamp literal read as UTC whatever the session time zone (``2020-01-01`` or ``2020-01-01 00:00:00``)."""
+    from datetime import datetime, timezone
+
+    t = datetime.fromisoformat(text)
+    t = t.replace(tzinfo=timezone.utc) if t.tzinfo is None else t.astimezone(timezone.utc)
+    micros = int(round(t.timestamp() * 1_000_000))
+    return F.timestamp_micros(F.lit(micros))

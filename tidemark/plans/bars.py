@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import PRICE_COLS, SERIES_KEYS
+from tidemark.functions.columns import PRICE_COLS, SERIES_KEYS, utc_timestamp
 from tidemark.operators import cleaning, indicators as ind
 from tidemark.operators.series import DEFAULT_CHUNK_ROWS, running_max
 from tidemark.session import scratch_path
@@ -507,7 +507,7 @@ FROM clean c LEFT JOIN s USING (symbol, freq)
 def standardize_features(spark: SparkSession, root: str, cut: str = "2020-01-01 00:00:00") -> DataFrame:
     """Z-scores of close and volume with per-series statistics fitted before ``cut``."""
     rows = cleaning.clean_bars(Tables(spark, root).bars)
-    cut_ts = F.to_timestamp(F.lit(cut))
+    cut_ts = utc_timestamp(cut)
     out = cleaning.standardize(rows, K, ["close", "volume"], fit_filter=F.col("ts") < cut_ts)
     return out.select(*K, "ts", "close_z", "volume_z")
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.columns import utc_timestamp
 from tidemark.operators import indicators as ind
 from tidemark.operators import models
 from tidemark.plans.bars import _sql, clean_series, lagged_return_cols, with_returns
@@ -291,7 +292,7 @@ def walk_forward(spark: SparkSession, root: str, start: str = "2005-01-01 00:00:
     copying rows.  Returns one out-of-sample prediction and signal per row.
     """
     rows = feature_rows(spark, root)
-    t0 = F.to_timestamp(F.lit(start))
+    t0 = utc_timestamp(start)
     seg = F.greatest(F.floor(F.date_diff(F.col("ts"), t0) / F.lit(step_days)), F.lit(-1)).cast("long")
     rows = rows.withColumn("segment", seg)
     sums = models.raw_sums(rows, ["symbol", "segment"], FEATURES, "future_return_1d")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import PRICE_COLS
+from tidemark.functions.columns import PRICE_COLS, utc_timestamp
 from tidemark.operators import cleaning, exogenous
 from tidemark.operators.series import BUCKET, time_bucket
 from tidemark.plans.bars import _sql
@@ -82,7 +82,7 @@ def ingest_vendor_csv(spark: SparkSession, root: str, out: str | None = None) ->
 
 def _stored_and_incoming(spark: SparkSession, root: str, cut: str):
     bars = Tables(spark, root).bars
-    cut_ts = F.to_timestamp(F.lit(cut))
+    cut_ts = utc_timestamp(cut)
     return bars.filter(F.col("ingested_at") < cut_ts), bars.filter(F.col("ingested_at") >= cut_ts)
 
 
@@ -218,7 +218,7 @@ def read_bars_in_range(bars: DataFrame, names: DataFrame, start: str, end: str,
     must wait, since forward fill looks back before ``start``.  The name
     list is a semi join (broadcast by adaptive execution when small).
     """
-    end_ts, start_ts = F.to_timestamp(F.lit(end)), F.to_timestamp(F.lit(start))
+    end_ts, start_ts = utc_timestamp(end), utc_timestamp(start)
     raw = bars.filter((F.col("freq") == F.lit(freq)) & (F.col("ts") < end_ts))
     raw = raw.withColumn("_sym", F.upper(F.trim("symbol"))).join(
         names.withColumnRenamed("symbol", "_sym"), "_sym", "left_semi").drop("_sym")

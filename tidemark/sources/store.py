@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
 from pyspark.sql.types import (
     DoubleType,
     LongType,
@@ -21,7 +22,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tidemark.functions.columns import PRICE_COLS, SERIES_KEYS, norm_symbol
+from tidemark.functions.columns import PRICE_COLS, SERIES_KEYS, norm_symbol, utc_timestamp
 from tidemark.operators import cleaning
 from tidemark.operators.series import BUCKET, DEFAULT_CHUNK_ROWS, forward_fill, time_bucket
 
@@ -109,7 +110,7 @@ def backfill_bars(spark: SparkSession, path: str, fresh: DataFrame, symbols: Seq
     from tidemark.session import scratch_path
 
     names = symbol_frame(spark, symbols)
-    since_ts = F.to_timestamp(F.lit(since))
+    since_ts = utc_timestamp(since)
     stored = read_store(spark, path)
     keep_old = stored.join(names, "symbol", "left_semi").filter(F.col("ts") < since_ts)
     add_new = fresh.join(names, "symbol", "left_semi").filter(F.col("ts") >= since_ts)

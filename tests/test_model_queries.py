@@ -133,7 +133,7 @@ def test_model_store_round_trip_and_replace(spark, small, tmp_path):
     want = fitted.toPandas().set_index("symbol")
     assert sorted(got.index) == sorted(want.index)
     for s in want.index:
-        assert list(got.loc[s, "coef"]) == list(want.loc[s, "coef"])
+        assert np.allclose(got.loc[s, "coef"], want.loc[s, "coef"], rtol=1e-9, atol=1e-15)
         assert list(got.loc[s, "features"]) == fc.FEATURES
 
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "tidemark",
@@ -40,17 +41,21 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, setting a local one only if none is named.
+    """Return the shared checkpoint folder, making a local one only for a session on one machine.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; jobs use it
-    to cut lineage and to keep streaming state.  Only a session without that
-    setting (a test on one machine) gets a fresh folder of its own.
+    to cut lineage and to keep streaming state.  On a cluster without that
+    setting this raises an error, because executors could not read what the
+    others wrote to a machine-local folder.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     named = spark.conf.get("spark.checkpoint.dir", None)
     if not named:
+        master = spark.sparkContext.master
+        if master != "local" and not master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         named = tempfile.mkdtemp(prefix="tidemark-ckpt-")
     spark.sparkContext.setCheckpointDir(named)
     return spark.sparkContext.getCheckpointDir() or named
@@ -58,18 +63,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for tables a job writes."""
-    base = ensure_checkpoint_dir(spark)
-    import uuid
-    return os.path.join(base, "tidemark", f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(ensure_checkpoint_dir(spark), "tidemark", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df):
-    """Compute ``df`` once into the shared checkpoint folder and return a DataFrame reading it.
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet in the shared checkpoint folder and return a DataFrame reading it.
 
     Used for intermediates that several branches of a plan read (a panel,
-    complete returns): each branch then scans the stored rows instead of
-    recomputing them, and lineage is cut, so a lost executor recomputes
-    nothing upstream.
+    complete returns): each branch then scans only the columns it needs, the
+    planner knows the table's size, and lineage is cut, so a lost executor
+    recomputes nothing upstream.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.tokens import read_tokenizer, text_encoder
+from tidemark.llm.words import text_slices
 from tidemark.session import materialize
 
 #: Length classes per sequence; pieces count as the upper end of their class.
@@ -39,7 +40,7 @@ def cut_points(n_tokens: int, length: int) -> list[tuple[int, int]]:
 def _cut(length: int, end_id: int, tokenizer):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = text_encoder(tokenizer.value), np.array([end_id], np.uint32).tobytes()
-        for batch in batches:
+        for batch in text_slices(batches, 1):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encoder.encode(text.as_py()) + end

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.samples import labelled_sample
-from tidemark.llm.words import mix, word_hashes, word_spans
+from tidemark.llm.words import mix, text_slices, word_hashes, word_spans
 from tidemark.session import materialize
 
 #: Buckets of hashed n-grams.
@@ -63,7 +63,7 @@ def shape_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((2, BUCKETS), np.int64)
-    for batch in batches:
+    for batch in text_slices(batches, 0):
         grams, rows = shape_buckets(batch.column(0))
         good = batch.column(1).to_numpy(zero_copy_only=False)[rows] > 0
         counts[0] += np.bincount(grams[good], minlength=BUCKETS)
@@ -85,7 +85,7 @@ def fit_ratio(sample: DataFrame) -> np.ndarray:
 
 def _weigh(ratio):
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, 1):
             grams, rows = shape_buckets(batch.column(1))
             total = np.bincount(rows, ratio.value[grams], minlength=batch.num_rows)
             n = np.bincount(rows, minlength=batch.num_rows)

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.packing import cut_points
 from tidemark.llm.tokens import read_tokenizer, text_encoder
+from tidemark.llm.words import text_slices
 from tidemark.session import scratch_path
 
 #: Tokens a task holds before it packs and writes them.
-GROUP_TOKENS = 4_000_000
+GROUP_TOKENS = 2_000_000
 SCHEMA = ("doc_ids array<bigint>, starts array<bigint>, cu_lengths array<int>, n_tokens int, "
           "ids binary, positions binary")
 
@@ -98,7 +99,7 @@ def _pack(length: int, end_id: int, pad_id: int, tokenizer):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = text_encoder(tokenizer.value), np.array([end_id], np.uint32).tobytes()
         pieces, held = [], 0
-        for batch in batches:
+        for batch in text_slices(batches, 1):
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = np.frombuffer(encoder.encode(text.as_py()) + end, np.uint32)
                 for start, size in cut_points(len(ids), length):

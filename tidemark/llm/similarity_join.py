@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.words import mix, shingle_hashes, word_hashes
+from tidemark.llm.words import mix, shingle_hashes, text_slices, word_hashes
 from tidemark.session import materialize
 
 #: Shingles kept in the frequency order; the rest count as rare. A fixed bound on what is broadcast.
@@ -37,7 +37,7 @@ ORDERED_SHINGLES = 200_000
 #: Copies within one task from which a shingle is reported as frequent.
 LOCAL_COPIES = 4
 #: Shingles (or postings) a task holds before it hands them on.
-FLUSH_ROWS = 2_000_000
+FLUSH_ROWS = 1_000_000
 #: Postings a sieve bucket holds on average.
 BUCKET_ROWS = 500_000
 _SALT = np.uint64(0xA0761D6478BD642F)
@@ -86,7 +86,7 @@ def _count_batches(width: int):
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held, sizes = [], 0, {}
-        for batch in batches:
+        for batch in text_slices(batches, 1):
             words, first = word_hashes(batch.column(1))
             for n, docs in zip(*np.unique(np.diff(first), return_counts=True)):
                 if n:
@@ -178,7 +178,7 @@ def _post(width: int, percent: int, order_value):
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order, posts, held = order_value.value, [], 0
-        for batch in batches:
+        for batch in text_slices(batches, 1):
             n = batch.num_rows
             size, ids, empty = np.zeros(n, np.int64), np.zeros(n, np.int64), np.ones(n, bool)
             seen = set()
@@ -260,7 +260,7 @@ def _read_sets(width: int, wanted):
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = wanted.value
-        for batch in batches:
+        for batch in text_slices(batches, 1):
             batch = batch.filter(pa.array(_in_filter(bits, batch.column(2).to_numpy(zero_copy_only=False))))
             ids, sets = [], []
             for row, shingles in _sets(batch, width):

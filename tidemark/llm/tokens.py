@@ -11,7 +11,7 @@ import numpy as np
 import tiktoken
 
 #: Units (a space and what follows it) whose ids a worker remembers.
-CACHED_UNITS = 400_000
+CACHED_UNITS = 300_000
 #: How byte-level BPE splits a text before merging bytes.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _AFTER_SPACE = re.compile(r"\s ")

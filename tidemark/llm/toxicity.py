@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.samples import labelled_sample
-from tidemark.llm.words import PUNCTUATION, shingle_hashes, word_hashes
+from tidemark.llm.words import PUNCTUATION, shingle_hashes, text_slices, word_hashes
 from tidemark.session import materialize
 
 #: Labelled documents used for fitting, at most.
@@ -48,7 +48,7 @@ class WordOdds:
 
 def _word_presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (word, toxic, family, n): a text's distinct words with their counts; near copies mostly share a family."""
-    for batch in batches:
+    for batch in text_slices(batches, 0):
         words, first = word_hashes(batch.column(0), PUNCTUATION)
         labels = batch.column(1).to_numpy(zero_copy_only=False)
         for row in np.flatnonzero(np.diff(first)):
@@ -130,7 +130,7 @@ def _score(model):
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = model.value
-        for batch in batches:
+        for batch in text_slices(batches, 1):
             words, first = word_hashes(batch.column(1), PUNCTUATION)
             results, found = np.zeros(batch.num_rows), [[] for _ in range(batch.num_rows)]
             if len(m.words):

@@ -7,6 +7,8 @@ arrays instead of Python strings.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -61,6 +63,20 @@ def string_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each has at most SLICE_BYTES of text in a column, or one row.
+
+    This bounds the arrays made for a batch however long the texts are on average.
+    """
+    for batch in batches:
+        offsets, at = string_buffers(batch.column(column))[1], 0
+        while at < batch.num_rows:
+            end = int(np.searchsorted(offsets, offsets[at] + SLICE_BYTES, side="right")) - 1
+            end = min(batch.num_rows, max(end, at + 1))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def word_hashes(texts: pa.Array, between: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in text order, and for each row the index of its first word (one more at the end).
 

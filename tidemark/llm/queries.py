@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, packing, quality, sequence_files, similarity_join, toxicity
+from tidemark.llm import decontaminate, language_model, maxscore, packing, quality, sequence_files, similarity_join, toxicity
 from tidemark.sources.tables import read_table
 
 #: Toxicity score from which a text counts as toxic.
@@ -50,3 +50,16 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of every document lies in passages of benchmark items."""
     return decontaminate.contamination_report(read_table(spark, sf_dir, "documents"),
                                               read_table(spark, sf_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 best inner products among all vectors for every twentieth one."""
+    vectors = maxscore.whole_terms(read_table(spark, sf_dir, "embeddings"), 64)
+    return maxscore.top_products(vectors, vectors.filter(F.col("id") % 20 == 0), 20)
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Probability of every document under a model learned from four fifths of them."""
+    held_out = id_remainder("doc_id", 5) == 1
+    scores = language_model.score_texts(read_table(spark, sf_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

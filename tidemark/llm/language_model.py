@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import mix, text_slices, word_hashes
+from tidemark.llm.words import mix, short_batches, text_slices, word_hashes
 from tidemark.session import materialize
 
 #: Classes of preceding words; a word's id leaves room for one in its lowest bits.
@@ -302,6 +302,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     the Pitman-Yor model).  Null and empty texts are the end alone.
     """
     spark = docs.sparkSession
+    short_batches(spark)
     share = spark.sparkContext.broadcast
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), training.alias("training"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0

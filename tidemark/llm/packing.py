@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.tokens import read_tokenizer, text_encoder
-from tidemark.llm.words import text_slices
+from tidemark.llm.words import short_batches, text_slices
 from tidemark.session import materialize
 
 #: Length classes per sequence; pieces count as the upper end of their class.
@@ -147,6 +147,7 @@ def pack_documents(docs: DataFrame, length: int = 2048, end_id: int = 1, tokeniz
     if length % CLASSES:
         raise ValueError(f"length must be a multiple of {CLASSES}")
     spark = docs.sparkSession
+    short_batches(spark)
     content = spark.sparkContext.broadcast(read_tokenizer(tokenizer))
     pieces = materialize(
         docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(

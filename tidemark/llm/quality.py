@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.samples import labelled_sample
-from tidemark.llm.words import mix, text_slices, word_hashes, word_spans
+from tidemark.llm.words import mix, short_batches, text_slices, word_hashes, word_spans
 from tidemark.session import materialize
 
 #: Buckets of hashed n-grams.
@@ -141,6 +141,7 @@ def select_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS,
     words weigh 0.  Without labelled rows every document is kept.
     """
     spark = docs.sparkSession
+    short_batches(spark)
     sample = materialize(labelled_sample(docs, labels, label_col, fit_rows, id_col, text_col), "quality-sample")
     ratio = spark.sparkContext.broadcast(fit_ratio(sample))
     known = sample.select("label", "text").mapInArrow(_weigh(ratio), "id long, weight double").toArrow()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, language_model, maxscore, packing, quality, sequence_files, similarity_join, toxicity
+from tidemark.llm import decontaminate, language_model, main_text, maxscore, packing, quality, sequence_files, similarity_join, toxicity
 from tidemark.sources.tables import read_table
 
 #: Toxicity score from which a text counts as toxic.
@@ -63,3 +63,9 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = id_remainder("doc_id", 5) == 1
     scores = language_model.score_texts(read_table(spark, sf_dir, "documents"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every page."""
+    texts = main_text.extract_main_text(read_table(spark, sf_dir, "pages"), keep_col="url")
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.packing import cut_points
 from tidemark.llm.tokens import read_tokenizer, text_encoder
-from tidemark.llm.words import text_slices
+from tidemark.llm.words import short_batches, text_slices
 from tidemark.session import scratch_path
 
 #: Tokens a task holds before it packs and writes them.
@@ -128,6 +128,7 @@ def write_packed_sequences(docs: DataFrame, path: str | None = None, length: int
     or to the session's shared scratch folder.
     """
     spark = docs.sparkSession
+    short_batches(spark)
     path = path or scratch_path(spark, "packed-sequences")
     content = spark.sparkContext.broadcast(read_tokenizer(tokenizer))
     packed = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(

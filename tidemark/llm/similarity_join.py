@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.words import mix, shingle_hashes, text_slices, word_hashes
+from tidemark.llm.words import mix, shingle_hashes, short_batches, text_slices, word_hashes
 from tidemark.session import materialize
 
 #: Shingles kept in the frequency order; the rest count as rare. A fixed bound on what is broadcast.
@@ -325,6 +325,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, id_col: s
     link with nothing.  Sets are compared by 64-bit shingle hashes.
     """
     spark = docs.sparkSession
+    short_batches(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     order = spark.sparkContext.broadcast(shingle_order(docs, width, percent))
     posted = materialize(docs.mapInArrow(

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.samples import labelled_sample
-from tidemark.llm.words import PUNCTUATION, shingle_hashes, text_slices, word_hashes
+from tidemark.llm.words import PUNCTUATION, shingle_hashes, short_batches, text_slices, word_hashes
 from tidemark.session import materialize
 
 #: Labelled documents used for fitting, at most.
@@ -167,6 +167,7 @@ def toxic_passages(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS,
     word, end word and summed log-odds, words being runs of letters, digits
     and non-ASCII characters.
     """
+    short_batches(docs.sparkSession)
     sample = materialize(labelled_sample(docs, labels, label_col, fit_rows, id_col, text_col), "toxicity-sample")
     model = docs.sparkSession.sparkContext.broadcast(fit_word_odds(sample))
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(

@@ -11,8 +11,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 1 << 20
+TEXT_ROWS = 1_000
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
 #: Separators that leave only ASCII letters, digits and non-ASCII characters in words.
@@ -63,6 +65,13 @@ def string_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return body[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def short_batches(spark: SparkSession) -> None:
+    """Let the session hand rows to Python at most TEXT_ROWS at a time, as whole texts are long."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= TEXT_ROWS:
+        spark.conf.set(setting, str(TEXT_ROWS))
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each has at most SLICE_BYTES of text in a column, or one row.
 

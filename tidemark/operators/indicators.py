@@ -79,8 +79,8 @@ def rsi(c: str, w: WindowSpec, n: int, first_diff_zero: bool = True) -> Column:
     d = F.col(c) - prev
     if first_diff_zero:
         d = F.when(prev.isNull(), F.lit(0.0)).otherwise(d)
-    gain = rolling(F.avg, F.greatest(d, F.lit(0.0)), w, n)
-    loss = rolling(F.avg, F.greatest(-d, F.lit(0.0)), w, n)
+    gain = rolling(F.avg, F.when(d.isNotNull(), F.greatest(d, F.lit(0.0))), w, n)
+    loss = rolling(F.avg, F.when(d.isNotNull(), F.greatest(-d, F.lit(0.0))), w, n)
     return F.lit(100.0) * safe_div(gain, gain + loss)
 
 
@@ -189,6 +189,9 @@ def trend_channel_cols(price: str, w: WindowSpec, lookback: int,
     full = pos >= F.lit(L)
     mid = F.when(full, y0 + sy / F.lit(float(L)) + (sxy / F.lit(sxx)) * F.lit(xbar))
     sigma = F.when(full, F.sqrt(F.greatest((cyy - sxy * sxy / F.lit(sxx)) / F.lit(float(L)), F.lit(0.0))))
+    # Running sums leave a trace of rounding in a window without price changes, so those are counted apart.
+    changed = F.max(F.when(y != F.lag(y, 1).over(w), pos)).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    sigma = F.when(full, F.when(changed > pos - F.lit(L), sigma).otherwise(F.lit(0.0)))
     good = sigma > F.lit(1e-12)
     return {
         "mid": mid,

@@ -15,6 +15,7 @@ from tidemark.functions.columns import PRICE_COLS, SERIES_KEYS, utc_timestamp
 from tidemark.operators import cleaning, indicators as ind
 from tidemark.operators.series import DEFAULT_CHUNK_ROWS, running_max
 from tidemark.session import scratch_path
+from tidemark.sources.store import read_store
 from tidemark.sources.tables import Tables
 
 K = SERIES_KEYS
@@ -81,7 +82,7 @@ def clean_bars(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     bars = cleaning.clean_bars(Tables(spark, root).bars)
     path = out or scratch_path(spark, "clean_bars")
     bars.write.mode("overwrite").partitionBy("freq").parquet(path)
-    return spark.read.parquet(path).select(*_CLEAN)
+    return read_store(spark, path)
 
 
 # ------------------------------------------------------------------ returns

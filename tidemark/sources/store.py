@@ -37,18 +37,18 @@ BAR_SCHEMA = StructType([
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """Read a bar store with its fixed schema (partition values stay strings)."""
-    return spark.read.schema(BAR_SCHEMA).parquet(path).select(*BAR_COLUMNS)
+    """Read a bar store with its fixed schema; rows without a time only mark symbols that were emptied."""
+    return spark.read.schema(BAR_SCHEMA).parquet(path).filter("ts is not null").select(*BAR_COLUMNS)
 
 
 def write_store(bars: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write clean bars partitioned by symbol, each file in (freq, ts) order.
+    """Write clean bars partitioned by symbol, each file in time order.
 
     Range partitioning on (symbol, ts) splits a hot symbol over several
     tasks (each writing its own time slice) instead of one.
     """
     out = bars.filter(F.col("ts").isNotNull()).select(*BAR_COLUMNS)
-    out = out.repartitionByRange("symbol", "ts").sortWithinPartitions("symbol", "freq", "ts")
+    out = out.repartitionByRange("symbol", "ts").sortWithinPartitions("symbol", "ts", "freq")
     out.write.mode(mode).partitionBy("symbol").parquet(path)
 
 
@@ -117,7 +117,10 @@ def backfill_bars(spark: SparkSession, path: str, fresh: DataFrame, symbols: Seq
     staging = scratch_path(spark, "backfill-staging")
     keep_old.unionByName(add_new.select(*BAR_COLUMNS)).write.mode("overwrite").parquet(staging)
     replacement = spark.read.schema(BAR_SCHEMA).parquet(staging)
-    out = replacement.repartitionByRange("symbol", "ts").sortWithinPartitions("symbol", "freq", "ts")
+    emptied = stored.select("symbol").distinct().join(names, "symbol", "left_semi").join(
+        replacement.select("symbol").distinct(), "symbol", "left_anti")
+    both = replacement.unionByName(emptied, allowMissingColumns=True)
+    out = both.repartitionByRange("symbol", "ts").sortWithinPartitions("symbol", "ts", "freq")
     (out.select(*BAR_COLUMNS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("symbol").parquet(path))
 

@@ -34,7 +34,7 @@ def parse_vendor_lines(lines: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.col("line"), r"[\r ]+$", "")
     fields = F.split(text, ",", -1)
     first = F.trim(F.element_at(fields, 1))
-    day = F.try_to_timestamp(first, F.lit("yyyy-MM-dd"))
+    day = F.try_to_timestamp(F.concat(first, F.lit("+00:00")), F.lit("yyyy-MM-ddXXX"))
     status = (
         F.when(text == "", "blank")
         .when((F.size(fields) == 6) & day.isNotNull(), "ok")

@@ -110,8 +110,9 @@ def light_boundary(sizes: dict[int, int], partners: float, percent: int) -> int:
     """Largest set size to match on shingle pairs: least estimated work over all boundaries.
 
     A posting costs one unit, and one more for each partner in its list.
-    Pairs are taken to have no chance partners; single shingles have
-    `partners` on average.  Sets near the boundary are in both indexes.
+    Pairs are taken to have no chance partners and single shingles
+    `partners`: frequent shingles stand last in the order, so prefixes hold
+    rare ones.  Sets near the boundary are in both indexes.
     """
     best, choice, light = math.inf, 1, 0.0
     order = sorted(sizes)
@@ -139,9 +140,8 @@ def shingle_order(docs: DataFrame, width: int, percent: int) -> Order:
     keys, counts = top["key"].to_numpy().view(np.uint64), top["n"].to_numpy()
     by_key = np.argsort(keys)
     total = sum(s * n for s, n in sizes.items())
-    partners = float((counts.astype(float) ** 2).sum() / max(1, total))
     postings = total * (100 - percent) / 100
-    return Order(keys[by_key], counts[by_key], light_boundary(sizes, partners, percent),
+    return Order(keys[by_key], counts[by_key], light_boundary(sizes, LOCAL_COPIES - 1, percent),
                  max(1, int(postings // BUCKET_ROWS)))
 
 

@@ -158,36 +158,45 @@ def _prefix(shingles: np.ndarray, size: int, order: Order) -> tuple[np.ndarray,
     return np.concatenate([rare, common]), np.arange(len(rare) + len(common)) >= len(rare)
 
 
+def _describe(width: int):
+    """Rows (doc_id, size, set_id), one per document; the id is null for an empty set."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 1):
+            n = batch.num_rows
+            size, ids, empty = np.zeros(n, np.int64), np.zeros(n, np.int64), np.ones(n, bool)
+            for row, shingles in _sets(batch, width):
+                size[row], ids[row], empty[row] = len(shingles), _set_id(shingles), False
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(ids, mask=empty)],
+                                             ["doc_id", "size", "set_id"])
+
+    return describe
+
+
 def _post(width: int, percent: int, order_value):
-    """Rows of two kinds: one per document (its set), and packed blocks of postings by sieve bucket."""
+    """Postings (key, set) of all prefixes, packed in blocks by sieve bucket."""
 
     def pack(posts):
-        keys, sets, sizes, known = (np.concatenate(x) for x in zip(*posts))
+        keys, sets, known = (np.concatenate(x) for x in zip(*posts))
         order = order_value.value
         bucket = np.where(known, sets.view(np.uint64) % np.uint64(order.buckets),
                           keys % np.uint64(order.buckets)).astype(np.int64) * 2 + known
         by = np.argsort(bucket, kind="stable")
-        keys, sets, sizes, bucket = keys[by], sets[by], sizes[by], bucket[by]
+        keys, sets, bucket = keys[by], sets[by], bucket[by]
         edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
-        n = len(edges) - 1
-        blocks = [keys[a:b].tobytes() + sets[a:b].tobytes() + sizes[a:b].tobytes() for a, b in zip(edges, edges[1:])]
-        nothing = pa.nulls(n, pa.int64())
-        return pa.RecordBatch.from_arrays([nothing, nothing, nothing, pa.array(bucket[edges[:-1]]),
-                                           pa.array(blocks, pa.binary())],
-                                          ["doc_id", "size", "set_id", "bucket", "block"])
+        blocks = [keys[a:b].tobytes() + sets[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+        return pa.RecordBatch.from_arrays([pa.array(bucket[edges[:-1]]), pa.array(blocks, pa.binary())],
+                                          ["bucket", "block"])
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order, posts, held = order_value.value, [], 0
         for batch in text_slices(batches, 1):
-            n = batch.num_rows
-            size, ids, empty = np.zeros(n, np.int64), np.zeros(n, np.int64), np.ones(n, bool)
             seen = set()
-            for row, shingles in _sets(batch, width):
-                s, ids[row], empty[row] = len(shingles), _set_id(shingles), False
-                size[row] = s
-                if int(ids[row]) in seen:  # a copy's postings are there already
+            for _, shingles in _sets(batch, width):
+                s, set_id = len(shingles), _set_id(shingles)
+                if set_id in seen:  # a copy's postings are there already
                     continue
-                seen.add(int(ids[row]))
+                seen.add(set_id)
                 keys, known = [], []
                 if 1 < s <= order.light_size:
                     part, often = _prefix(shingles, s - least_overlap(s, percent) + 2, order)
@@ -201,11 +210,8 @@ def _post(width: int, percent: int, order_value):
                     known.append(often)
                 if keys:
                     keys, known = np.concatenate(keys), np.concatenate(known)
-                    posts.append((keys, np.full(len(keys), ids[row]), np.full(len(keys), s, np.int32), known))
+                    posts.append((keys, np.full(len(keys), set_id), known))
                     held += len(keys)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(size), pa.array(ids, mask=empty), pa.nulls(n, pa.int64()),
-                 pa.nulls(n, pa.binary())], ["doc_id", "size", "set_id", "bucket", "block"])
             if held >= FLUSH_ROWS:
                 yield pack(posts)
                 posts, held = [], 0
@@ -221,24 +227,23 @@ def _sieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def unpack(blocks):
         parts = []
         for block in blocks:
-            n = len(block) // 20
-            parts.append((np.frombuffer(block, np.int64, n), np.frombuffer(block, np.int64, n, 8 * n),
-                          np.frombuffer(block, np.int32, n, 16 * n)))
+            n = len(block) // 16
+            parts.append((np.frombuffer(block, np.int64, n), np.frombuffer(block, np.int64, n, 8 * n)))
         return [np.concatenate(x) for x in zip(*parts)]
 
-    def rows(keys, sets, sizes):
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sets), pa.array(sizes)], ["key", "set_id", "size"])
+    def rows(keys, sets):
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sets)], ["key", "set_id"])
 
     def sifted(blocks):
-        keys, sets, sizes = unpack(blocks)
+        keys, sets = unpack(blocks)
         by = np.lexsort((sets, keys))
-        keys, sets, sizes = keys[by], sets[by], sizes[by]
+        keys, sets = keys[by], sets[by]
         same = keys[1:] == keys[:-1]
         fresh = np.append(True, ~(same & (sets[1:] == sets[:-1])))
-        keys, sets, sizes = keys[fresh], sets[fresh], sizes[fresh]
+        keys, sets = keys[fresh], sets[fresh]
         same = keys[1:] == keys[:-1]
         shared = np.append(same, False) | np.append(False, same)
-        return rows(keys[shared], sets[shared], sizes[shared])
+        return rows(keys[shared], sets[shared])
 
     bucket, held = None, []
     for batch in batches:
@@ -328,14 +333,12 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, id_col: s
     short_batches(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     order = spark.sparkContext.broadcast(shingle_order(docs, width, percent))
-    posted = materialize(docs.mapInArrow(
-        _post(width, percent, order), "doc_id long, size long, set_id long, bucket long, block binary"), "postings")
-    sets = posted.filter("doc_id is not null").select("doc_id", "size", "set_id")
-    first = materialize(sets.filter("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("node")),
-                        "distinct-sets")
+    sets = materialize(docs.mapInArrow(_describe(width), "doc_id long, size long, set_id long"), "sets")
+    first = materialize(sets.filter("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("node"), F.max("size").alias("size")), "distinct-sets")
     postings = materialize(
-        posted.filter("bucket is not null").select("bucket", "block").repartition("bucket")
-        .sortWithinPartitions("bucket").mapInArrow(_sieve, "key long, set_id long, size int")
+        docs.mapInArrow(_post(width, percent, order), "bucket long, block binary").repartition("bucket")
+        .sortWithinPartitions("bucket").mapInArrow(_sieve, "key long, set_id long")
         .join(first, "set_id").select("key", "node", "size"), "shared-keys")
 
     leaders = postings.groupBy("key").agg(

@@ -186,7 +186,13 @@ def _corpus_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows.T], ["kind", "key", "a", "b", "c", "d"])
 
 
-def word_odds(keys: np.ndarray, counts: np.ndarray, block: int, rounds: list[Totals], wanted: np.ndarray):
+def kept_seatings(keys: np.ndarray, counts: np.ndarray, block: int, rounds: list[Totals]) -> list[np.ndarray]:
+    """The seatings of a block that are averaged, sampled again from the same seeds."""
+    return [seat(keys, counts, rounds[n - 1], [n, block]) for n in range(len(rounds) - KEPT, len(rounds))]
+
+
+def word_odds(keys: np.ndarray, counts: np.ndarray, block: int, rounds: list[Totals], wanted: np.ndarray,
+              seatings: list[np.ndarray] | None = None):
     """log10 probability and training count of the wanted keys, which belong to this block of sorted keys."""
     starts, word = _words_of(keys) if len(keys) else (np.zeros(0, np.int64),) * 2
     total = np.add.reduceat(counts, starts) if len(keys) else counts
@@ -200,9 +206,7 @@ def word_odds(keys: np.ndarray, counts: np.ndarray, block: int, rounds: list[Tot
 
     at_word, at_key = find(ids, wanted & ~_CLASS, -1).astype(int), find(keys, wanted, -1).astype(int)
     restaurant, odds = (wanted & _CLASS).astype(np.int64), np.zeros(len(wanted))
-    for number in range(len(rounds) - KEPT, len(rounds)):
-        totals = rounds[number]
-        seated = seat(keys, counts, rounds[number - 1], [number, block])
+    for totals, seated in zip(rounds[-KEPT:], seatings or kept_seatings(keys, counts, block, rounds)):
         parent = parent_odds(np.append(np.add.reduceat(seated, starts) if len(keys) else [], 0)[at_word], totals)
         own = np.where(at_key >= 0, np.append(counts - totals.discount * seated, 0)[at_key], 0)
         share = totals.strength + totals.discount * totals.tables[restaurant]
@@ -271,18 +275,19 @@ def _score_blocks(rounds):
     """Per task and document the sums over words that came in blocks, each after its block of counts."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, keys, counts, totals = None, np.zeros(0, _U), np.zeros(0, np.int64), rounds.value
-        last = totals[-1]
+        last, seatings = totals[-1], None
         for batch in batches:
             for block, first, second, data in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
                 if first.is_valid:
                     now, keys = block, np.frombuffer(first.as_py(), _U)
-                    counts = np.frombuffer(second.as_py(), np.int64)
+                    counts, seatings = np.frombuffer(second.as_py(), np.int64), None
                     continue
                 if block != now:  # no training token fell into this block
-                    now, keys, counts = block, np.zeros(0, _U), np.zeros(0, np.int64)
+                    now, keys, counts, seatings = block, np.zeros(0, _U), np.zeros(0, np.int64), None
+                seatings = seatings or kept_seatings(keys, counts, block, totals)
                 data = data.as_py()
                 wanted, docs = np.frombuffer(data, _U, len(data) // 16), np.frombuffer(data, np.int64, -1, len(data) // 2)
-                odds, n = word_odds(keys, counts, block, totals, wanted)
+                odds, n = word_odds(keys, counts, block, totals, wanted, seatings)
                 base = np.log10((n + 0.5) / (last.tokens + 0.5 * (last.words + 1)))
                 docs, at = np.unique(docs, return_inverse=True)
                 yield pa.RecordBatch.from_arrays(

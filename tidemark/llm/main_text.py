@@ -267,7 +267,7 @@ def train_labeller(seed: int = 5) -> Labeller:
     for step in range(1, STEPS + 1):
         chosen = [pages[k] for k in random.randint(len(pages), size=STEP_PAGES)]
         x, mask = _pad([p for p, _ in chosen])
-        x = x * (random.rand(*x.shape) > 0.1)  # some names and words are missing, so none is relied on alone
+        x *= random.rand(1, STEP_PAGES, INPUTS) > 0.1  # some names and words are missing, so none is relied on alone
         wanted = np.zeros(mask.shape, np.float32)
         for k, (_, labels) in enumerate(chosen):
             wanted[:len(labels), k] = labels

@@ -25,7 +25,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -71,6 +71,14 @@ def _set_id(shingles: np.ndarray) -> int:
     return int(mix(total + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Bits set by the shingles' hashes, in 64-bit words; a power of two of bits, two to four per shingle."""
+    bits = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    flags = np.zeros(bits, np.uint8)
+    flags[(shingles & np.uint64(bits - 1)).astype(np.int64)] = 1
+    return np.packbits(flags, bitorder="little").view(np.int64)
+
+
 def _count_batches(width: int):
     """Rows (kind, key, n): locally frequent shingles (0), documents by number of shingles (1)."""
 
@@ -159,16 +167,19 @@ def _prefix(shingles: np.ndarray, size: int, order: Order) -> tuple[np.ndarray,
 
 
 def _describe(width: int):
-    """Rows (doc_id, size, set_id), one per document; the id is null for an empty set."""
+    """Rows (doc_id, size, set_id, bitmap), one per document; an empty set has no id and no bitmap."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 1):
             n = batch.num_rows
             size, ids, empty = np.zeros(n, np.int64), np.zeros(n, np.int64), np.ones(n, bool)
+            bitmaps = [None] * n
             for row, shingles in _sets(batch, width):
                 size[row], ids[row], empty[row] = len(shingles), _set_id(shingles), False
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(size), pa.array(ids, mask=empty)],
-                                             ["doc_id", "size", "set_id"])
+                bitmaps[row] = _bitmap(shingles)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(size), pa.array(ids, mask=empty), pa.array(bitmaps, pa.list_(pa.int64()))],
+                ["doc_id", "size", "set_id", "bitmap"])
 
     return describe
 
@@ -300,15 +311,41 @@ def _filter_of(ids: DataFrame) -> np.ndarray:
     return out.view(np.uint8)
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of document ids whose shingle sets reach the threshold."""
+def _folded(long: Column, short: Column) -> Column:
+    """The bitmap `long`, halved if it is longer than `short`; sets that may link differ by one doubling at most."""
+    half = (F.size(long) / 2).cast("int")
+    halves = F.zip_with(F.slice(long, 1, half), F.slice(long, half + 1, half), lambda x, y: x.bitwiseOR(y))
+    return F.when(F.size(long) > F.size(short), halves).otherwise(long)
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose bitmaps allow the threshold; no pair that reaches it is lost.
+
+    Every bit that only one bitmap has stands for a shingle that only one set
+    has, which bounds the shingles they share from above.
+    """
+    side = sets.select("doc_id", "size", "bitmap")
+    both = pairs.join(side.toDF("a", "a_size", "a_bits"), "a").join(side.toDF("b", "b_size", "b_bits"), "b")
+    differ = F.aggregate(
+        F.zip_with(_folded(F.col("a_bits"), F.col("b_bits")), _folded(F.col("b_bits"), F.col("a_bits")),
+                   lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    total = F.col("a_size") + F.col("b_size")
+    shared = F.floor((total - differ) / 2)
+    return both.filter(100 * shared >= percent * (total - shared)).select("a", "b")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of document ids whose shingle sets reach the threshold.
+
+    Bitmaps rule out most pairs, so that whole sets are shuffled for few.
+    """
     spark = pairs.sparkSession
-    pairs = materialize(pairs, "candidate-pairs")
+    pairs = materialize(_possible(pairs, sets, percent), "candidate-pairs")
     wanted = spark.sparkContext.broadcast(
         _filter_of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()))
-    sets = (docs.withColumn("hash", F.xxhash64("doc_id"))
-            .mapInArrow(_read_sets(width, wanted), "doc_id long, shingles array<bigint>"))
-    both = (pairs.join(sets.toDF("a", "a_shingles"), "a").join(sets.toDF("b", "b_shingles"), "b"))
+    whole = (docs.withColumn("hash", F.xxhash64("doc_id"))
+             .mapInArrow(_read_sets(width, wanted), "doc_id long, shingles array<bigint>"))
+    both = (pairs.join(whole.toDF("a", "a_shingles"), "a").join(whole.toDF("b", "b_shingles"), "b"))
     shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
     union = F.size("a_shingles") + F.size("b_shingles") - shared
     return materialize(both.filter(100 * shared >= percent * union).select("a", "b"), "links")
@@ -333,7 +370,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, id_col: s
     short_batches(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     order = spark.sparkContext.broadcast(shingle_order(docs, width, percent))
-    sets = materialize(docs.mapInArrow(_describe(width), "doc_id long, size long, set_id long"), "sets")
+    sets = materialize(docs.mapInArrow(_describe(width), "doc_id long, size long, set_id long, bitmap array<bigint>"),
+                       "sets")
     first = materialize(sets.filter("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.max("size").alias("size")), "distinct-sets")
     postings = materialize(
@@ -346,7 +384,8 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, id_col: s
     stars = (postings.join(leaders, "key").filter(F.col("node") != F.col("leader.node"))
              .filter(_near_sizes("size", "leader.size", percent))
              .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct())
-    links = _verified(stars, docs, width, percent)
+    stars = materialize(stars, "leader-pairs")
+    links = _verified(stars, sets, docs, width, percent)
     groups = connected_components(links)
 
     named = materialize(postings.join(groups, "node", "left")
@@ -358,7 +397,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, id_col: s
                    for side in "ab")
     rest = (left.join(right, "key").filter("component_a < component_b").filter(_near_sizes("size_a", "size_b", percent))
             .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
-    more = _verified(rest.join(materialize(stars, "compared"), ["a", "b"], "left_anti"), docs, width, percent)
+    more = _verified(rest.join(stars, ["a", "b"], "left_anti"), sets, docs, width, percent)
     groups = connected_components(links.union(more))
 
     named_sets = first.join(groups, "node", "left").select("set_id", F.coalesce("component", "node").alias("component"))

@@ -165,14 +165,17 @@ def test_ridge_from_sums_matches_direct_fit():
 def test_walk_forward_uses_only_earlier_rows(spark, small):
     out = fc.walk_forward(spark, small).toPandas()
     assert len(out) > 0
-    rows = fc.feature_rows(spark, small).toPandas()
+    rows = fc.feature_frame(spark, small).dropna(subset=fc.FEATURES).toPandas()
+    newest = rows.groupby("symbol")["ts"].max()
+    scored = out.groupby("symbol")["ts"].max()
+    assert (scored == newest[scored.index]).all()
     start = np.datetime64("2005-01-01")
     sym = out["symbol"].iloc[0]
     seg = int(out[out.symbol == sym]["segment"].iloc[0])
     r = rows[rows.symbol == sym].copy()
     days = (r["ts"].to_numpy().astype("datetime64[D]") - start).astype(int)
     r["segment"] = np.maximum(np.floor(days / 252), -1).astype(int)
-    tr = r[r.segment < seg]
+    tr = r[(r.segment < seg) & r.future_return_1d.notna()]
     x, y = tr[fc.FEATURES].to_numpy(float), tr["future_return_1d"].to_numpy(float)
     z = (x - x.mean(0)) / np.where(x.std(0) > 0, x.std(0), 1)
     coef = np.linalg.solve(z.T @ z + np.eye(len(fc.FEATURES)), z.T @ (y - y.mean()))

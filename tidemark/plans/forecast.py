@@ -289,13 +289,16 @@ def walk_forward(spark: SparkSession, root: str, start: str = "2005-01-01 00:00:
     for training).  Raw normal-equation sums per (symbol, segment) are
     summed over all earlier segments with a window on that small table, so
     each segment's model, with its own scaler, comes from aggregates without
-    copying rows.  Returns one out-of-sample prediction and signal per row.
+    copying rows.  Returns one out-of-sample prediction and signal per row with
+    every feature, also for the newest bar, whose outcome (``actual``) is null.
     """
-    rows = feature_rows(spark, root)
+    rows = feature_frame(spark, root).dropna(subset=FEATURES)
     t0 = utc_timestamp(start)
     seg = F.greatest(F.floor(F.date_diff(F.col("ts"), t0) / F.lit(step_days)), F.lit(-1)).cast("long")
     rows = rows.withColumn("segment", seg)
-    sums = models.raw_sums(rows, ["symbol", "segment"], FEATURES, "future_return_1d")
+    known = rows.filter(F.col("future_return_1d").isNotNull())
+    sums = models.raw_sums(known, ["symbol", "segment"], FEATURES, "future_return_1d")
+    sums = rows.select("symbol", "segment").distinct().join(sums, ["symbol", "segment"], "left")
     from pyspark.sql import Window
 
     before = Window.partitionBy("symbol").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import PERIODS_PER_YEAR, safe_div
-from tidemark.operators.series import DEFAULT_CHUNK_ROWS, chunk_window, own_rows, with_halo
+from tidemark.operators.series import CHUNK, DEFAULT_CHUNK_ROWS, ROW_NO, chunk_window, own_rows, with_halo
 
 
 def over_series(rows: DataFrame, keys: Sequence[str], back: int, fwd: int,
@@ -53,24 +53,43 @@ def sma(c: str, w: WindowSpec, n: int) -> Column:
     return rolling(F.avg, c, w, n)
 
 
-def ema_depth(span: int, tol: float = 1e-14) -> int:
-    """Rows after which an older value's weight in an EMA of ``span`` drops below ``tol``."""
-    a = 2.0 / (span + 1.0)
-    return int(math.ceil(math.log(tol) / math.log(1.0 - a))) + 1
+def _ema_blocks(span: int) -> tuple[float, int, int]:
+    """Decay per row, rows per block, and the number of blocks after which a weight is 0 as a double."""
+    decay = 1.0 - 2.0 / (span + 1.0)
+    rate = -math.log(decay)
+    size = int(min(1024, 600.0 / rate))  # keeps the inverse weights of a block finite
+    return decay, size, math.ceil(745.2 / (rate * size))
 
 
-def ema(c: str, w: WindowSpec, span: int) -> Column:
-    """e0 = x0; e = e + a (x - e), a = 2/(span + 1); no warm-up nulls.
+def ema_depth(span: int) -> int:
+    """Rows that an EMA of ``span`` looks back; the weight of any older row is 0 in double precision."""
+    _, size, blocks = _ema_blocks(span)
+    return (blocks + 1) * size
 
-    The recursion is folded over the last ``ema_depth(span)`` rows: older
-    rows weigh less than 1e-14 in total, so the result equals the full
-    recursion to within 1e-14 relative, and the frame is bounded (a halo
-    can cover it).
+
+def with_ema(df: DataFrame, keys: Sequence[str], c: str, spans: dict[str, int], w: WindowSpec) -> DataFrame:
+    """Add EMAs of ``c``: e0 = x0; e = e + a (x - e), a = 2/(span + 1), span > 1; no warm-up nulls.
+
+    Rows are cut into blocks.  Inside a block the recursion is a running sum
+    of values over their decay, whose terms all have the sign of ``c``; the
+    end value of each block then carries over to the next.  The work per row
+    doesn't depend on the span.
     """
-    a = 2.0 / (span + 1.0)
-    k = ema_depth(span)
-    xs = F.collect_list(F.col(c)).over(frame(w, k))
-    return F.aggregate(F.slice(xs, 2, k), F.element_at(xs, 1), lambda e, x: e + F.lit(a) * (x - e))
+    for name, span in spans.items():
+        decay, size, blocks = _ema_blocks(span)
+        at = F.col(ROW_NO) % F.lit(size)
+        inside = Window.partitionBy(*keys, CHUNK, "_block").orderBy(ROW_NO).rowsBetween(Window.unboundedPreceding, 0)
+        weight = F.when(F.col(ROW_NO) == 0, F.lit(1.0)).otherwise(F.lit(1.0 - decay))
+        df = df.withColumn("_block", F.floor(F.col(ROW_NO) / F.lit(size)))
+        df = df.withColumn("_part", F.pow(F.lit(decay), at) * F.sum(
+            weight * F.col(c) * F.pow(F.lit(decay), -at)).over(inside))
+        end = F.col("_part")
+        for k in range(1, blocks + 1):
+            end = end + F.lit(decay ** (size * k)) * F.coalesce(F.lag("_part", size * k).over(w), F.lit(0.0))
+        df = df.withColumn("_end", F.when(at == size - 1, end))
+        carried = F.last("_end", True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+        df = df.withColumn(name, F.col("_part") + F.pow(F.lit(decay), at + 1) * F.coalesce(carried, F.lit(0.0)))
+    return df.drop("_block", "_part", "_end")
 
 
 def rsi(c: str, w: WindowSpec, n: int, first_diff_zero: bool = True) -> Column:

@@ -161,7 +161,7 @@ SELECT symbol, freq, ts, ema_12, ema_26, ema_12 - ema_26 AS macd FROM _e
 def ema_macd(spark: SparkSession, root: str) -> DataFrame:
     """EMAs of close with spans 12 and 26 and their difference (MACD), per series."""
     def build(df, w):
-        df = df.withColumns({"ema_12": ind.ema("close", w, 12), "ema_26": ind.ema("close", w, 26)})
+        df = ind.with_ema(df, K, "close", {"ema_12": 12, "ema_26": 26}, w)
         return df.withColumn("macd", F.col("ema_12") - F.col("ema_26"))
     out = ind.over_series(clean_series(spark, root), K, ind.ema_depth(26), 0, build)
     return out.select(*K, "ts", "ema_12", "ema_26", "macd")
@@ -407,10 +407,9 @@ def _regime_build(windows):
             "momentum": ind.momentum("close", w, n_mom),
             "sma_short": ind.sma("close", w, s_short),
             "sma_long": ind.sma("close", w, s_long),
-            "ema_12": ind.ema("close", w, 12),
-            "ema_26": ind.ema("close", w, 26),
             "rsi": ind.rsi("close", w, n_rsi, first_diff_zero=False),
         })
+        df = ind.with_ema(df, K, "close", {"ema_12": 12, "ema_26": 26}, w)
         return df.withColumn("macd", F.col("ema_12") - F.col("ema_26"))
     back = max(s_long, n_rsi + 1, n_vol + 1, n_mom, ind.ema_depth(26))
     return build, back

@@ -33,3 +33,23 @@ def test_fourier_features_approximate_rbf(spark):
 def test_training_job(spark, small):
     out = jobs.forecast_training_job(spark, small).toPandas()
     assert len(out) > 0 and out["symbol"].is_unique
+
+
+def test_stored_forecasters_score_as_before(spark, small, tmp_path):
+    out = learners.live_scoring_job(spark, small, str(tmp_path)).toPandas()
+    assert not out.duplicated(["symbol", "target", "family"]).any()
+    assert len(out) == out.symbol.nunique() * len(learners.forecasters())
+    assert (out.prediction.notna() == (out.status == "ok")).all()
+    assert set(out[out.target == learners.DIRECTION].prediction.dropna()) <= {0.0, 1.0}
+    assert spark.read.parquet(str(tmp_path / "scores")).count() == len(learners.forecasters())
+
+
+def test_one_failing_forecaster_does_not_stop_the_others(spark, tmp_path, monkeypatch):
+    """Made-up training rows, and one learner with a setting that it refuses when it is fitted."""
+    every = learners.forecasters()
+    some = {k: every[k] for k in [("ridge", learners.RETURN), ("random_forest", learners.RETURN)]}
+    some["random_forest", learners.RETURN].setMaxBins(1)
+    monkeypatch.setattr(learners, "forecasters", lambda: some)
+    rows = spark.range(40).selectExpr(*[f"cast(pmod(id * {i + 3}, 7) as double) as {c}" for i, c in enumerate(learners.FEATURES)],
+                                      "id / 40 as future_return_1d", "1 as future_return_1d_class")
+    assert list(learners.save_forecasters(rows, str(tmp_path))) == [("ridge", learners.RETURN)]

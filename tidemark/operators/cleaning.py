@@ -82,10 +82,32 @@ def clean_series(bars: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     return number_rows(clean_bars_bucketed(bars, chunk_rows), SERIES_KEYS, "ts")
 
 
+def medians(rows: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Exact median of each column per key, in long form (keys, column, median).
+
+    Equal values are counted first, then a running count over the distinct
+    values, which Spark can spill, finds the middle ranks.  So a long series
+    is never held in an aggregation buffer.
+    """
+    keys = [*keys, "column"]
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("x")) for c in cols])
+    counts = rows.select(*keys[:-1], F.inline(cells)).filter("x is not null").groupBy(*keys, "x").agg(
+        F.count("*").alias("n"))
+    upto = F.sum("n").over(Window.partitionBy(*keys).orderBy("x").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counts.withColumn("upto", upto).join(counts.groupBy(*keys).agg(F.sum("n").alias("total")), keys)
+
+    def at(rank):
+        return F.max(F.when((F.col("upto") >= rank) & (F.col("upto") - F.col("n") < rank), F.col("x")))
+
+    low, high = at(F.floor((F.col("total") + 1) / 2)), at(F.floor(F.col("total") / 2) + 1)
+    return ranked.groupBy(*keys).agg((low + (high - low) / 2).alias("median"))
+
+
 def impute_median(rows: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """Nulls in ``cols`` take the exact median of the non-null values of their series."""
     keys = list(keys)
-    med = rows.groupBy(*keys).agg(*[F.median(c).alias(f"_med_{c}") for c in cols])
+    med = medians(rows, keys, cols).groupBy(*keys).agg(
+        *[F.max(F.when(F.col("column") == c, F.col("median"))).alias(f"_med_{c}") for c in cols])
     out = rows.join(med, keys, "left")
     return out.withColumns({c: F.coalesce(F.col(c).cast("double"), F.col(f"_med_{c}")) for c in cols}).drop(
         *[f"_med_{c}" for c in cols]
@@ -153,7 +175,3 @@ def latest_rows(df: DataFrame, keys: Sequence[str], order: str = "ts") -> DataFr
     return df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(order)).alias("_r")).select(
         *keys, *[F.col(f"_r.{c}").alias(c) for c in rest]
     )
-
-
-def window_by(keys: Sequence[str], order: str = "ts") -> Window:
-    return Window.partitionBy(*keys).orderBy(order)

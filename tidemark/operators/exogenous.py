@@ -11,25 +11,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _UNB = Window.unboundedPreceding
 _UNF = Window.unboundedFollowing
 
-# Upper bound on distinct series codes taken to the driver as a name list.
-MAX_SERIES = 10_000
 
+def series_names(df: DataFrame, col: str = "series_id") -> list[str]:
+    """Sorted distinct series codes, for tables that give each series a column of its own."""
+    return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
 
-def series_names(df: DataFrame, col: str = "series_id", limit: int = MAX_SERIES) -> list[str]:
-    """Sorted distinct series codes; fails if there are more than ``limit``.
 
-    The list sizes a pivot or an explode, so it must stay metadata-sized.
-    """
-    rows = df.select(col).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} distinct values in {col}")
-    return sorted(r[0] for r in rows if r[0] is not None)
+def all_series(releases: DataFrame) -> Column:
+    """Every distinct series code of the releases as one array value, found while the query runs."""
+    return releases.agg(F.array_sort(F.collect_set("series_id"))).scalar()
 
 
 def resolve_vintages(releases: DataFrame) -> DataFrame:
@@ -37,11 +33,7 @@ def resolve_vintages(releases: DataFrame) -> DataFrame:
     return releases.groupBy("series_id", "ts").agg(F.max_by("value", "vintage").alias("value"))
 
 
-def _ids_array(ids: Sequence[str]):
-    return F.array(*[F.lit(i) for i in ids])
-
-
-def macro_panel(releases: DataFrame, ids: Sequence[str] | None = None) -> DataFrame:
+def macro_panel(releases: DataFrame) -> DataFrame:
     """Every series on every date that any series has (a full outer join in long form).
 
     Resolved releases are grouped by date into one map of the values
@@ -49,10 +41,9 @@ def macro_panel(releases: DataFrame, ids: Sequence[str] | None = None) -> DataFr
     (date, series) without forming a product of separate tables.
     """
     resolved = resolve_vintages(releases)
-    ids = list(ids) if ids is not None else series_names(releases)
     by_date = resolved.groupBy("ts").agg(
         F.map_from_entries(F.collect_list(F.struct("series_id", "value"))).alias("_vals"))
-    exploded = by_date.select("ts", "_vals", F.explode(_ids_array(ids)).alias("series_id"))
+    exploded = by_date.select("ts", "_vals", F.explode(all_series(releases)).alias("series_id"))
     return exploded.select("ts", "series_id", F.try_element_at("_vals", F.col("series_id")).alias("value"))
 
 
@@ -68,7 +59,7 @@ def fill_gaps(panel: DataFrame, keys: Sequence[str], order: str, cols: Sequence[
     return out
 
 
-def asof_values(dates: DataFrame, releases: DataFrame, ids: Sequence[str]) -> DataFrame:
+def asof_values(dates: DataFrame, releases: DataFrame) -> DataFrame:
     """Per date and series, the latest observation on or before the date published by then.
 
     A release of observation time ``ts`` and vintage ``v`` becomes usable at
@@ -85,7 +76,7 @@ def asof_values(dates: DataFrame, releases: DataFrame, ids: Sequence[str]) -> Da
         F.struct(F.col("ts").alias("obs"), F.col("vintage").alias("vin"), F.col("value").alias("val")).alias("_rel"),
     )
     dd = dates.select(
-        F.explode(_ids_array(ids)).alias("series_id"),
+        F.explode(all_series(releases)).alias("series_id"),
         F.col("ts").alias("_t"),
         F.lit(1).alias("_tag"),
         F.lit(None).cast("struct<obs:timestamp,vin:timestamp,val:double>").alias("_rel"),

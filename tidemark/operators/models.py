@@ -70,11 +70,6 @@ def apply_scaler(rows: DataFrame, scaler: DataFrame, keys: Sequence[str], cols:
     return j.withColumn("x", F.array(*z)).drop("means", "stds")
 
 
-def standardize_arrays(rows: DataFrame, keys: Sequence[str], cols: Sequence[str], fit: Column) -> DataFrame:
-    """Add ``x``: the columns z-scored with the mean and population std of the rows where ``fit`` holds."""
-    return apply_scaler(rows, fit_scaler(rows, keys, cols, fit), keys, cols)
-
-
 def normal_sums(rows: DataFrame, keys: Sequence[str], k: int, c: Column, d: Column) -> DataFrame:
     """Per key: A = sum c z z' (flattened) and v = sum d z with z = [1, x_1..x_k], plus the row count."""
     keys = list(keys)
@@ -125,7 +120,7 @@ def solve_per_key(sums: DataFrame, keys: Sequence[str], k: int, penalty: float,
 def linear_score(beta: Column, x: Column) -> Column:
     """beta[0] + sum beta[i] x[i-1]."""
     return F.element_at(beta, 1) + F.aggregate(
-        F.zip_with(F.slice(beta, 2, 1_000_000), x, lambda b, v: b * v), F.lit(0.0), lambda acc, t: acc + t)
+        F.zip_with(F.slice(beta, 2, F.size(beta)), x, lambda b, v: b * v), F.lit(0.0), lambda acc, t: acc + t)
 
 
 def fit_ridge(rows: DataFrame, keys: Sequence[str], k: int, target: str, alpha: float = 1.0) -> DataFrame:

@@ -212,7 +212,3 @@ def correlation(cov: DataFrame) -> DataFrame:
 
 def annual_return(mean_ret: F.Column, periods: int = PERIODS_PER_YEAR) -> F.Column:
     return F.pow(F.lit(1.0) + mean_ret, F.lit(float(periods))) - F.lit(1.0)
-
-
-def keyed(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.select(*keys, *[c for c in df.columns if c not in keys])

@@ -288,9 +288,8 @@ def macro_asof(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     bars = cleaning.clean_bars(t.bars.filter(F.col("freq") == "1d")).select("symbol", "ts")
     releases = t.macro_series
-    ids = exogenous.series_names(releases)
     dates = bars.select("ts").distinct()
-    known = exogenous.asof_values(dates, releases, ids)
+    known = exogenous.asof_values(dates, releases)
     return bars.join(known, "ts").select("symbol", "ts", "series_id", "value", "value_ts")
 
 
@@ -308,11 +307,10 @@ def enrich_exact_date(spark: SparkSession, root: str) -> DataFrame:
     """Each clean daily bar with every resolved macro value of exactly its date (null if none)."""
     t = Tables(spark, root)
     bars = cleaning.clean_bars(t.bars.filter(F.col("freq") == "1d")).select("symbol", "ts")
-    ids = exogenous.series_names(t.macro_series)
     by_date = exogenous.resolve_vintages(t.macro_series).groupBy("ts").agg(
         F.map_from_entries(F.collect_list(F.struct("series_id", "value"))).alias("_vals"))
     joined = bars.join(by_date, "ts", "left")
-    out = joined.select("symbol", "ts", "_vals", F.explode(F.array(*[F.lit(i) for i in ids])).alias("series_id"))
+    out = joined.select("symbol", "ts", "_vals", F.explode(exogenous.all_series(t.macro_series)).alias("series_id"))
     return out.select("symbol", "ts", "series_id", F.try_element_at("_vals", F.col("series_id")).alias("value"))
 
 

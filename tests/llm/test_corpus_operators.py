@@ -95,6 +95,14 @@ def test_contamination_equals_brute_force(spark, docs):
     assert {r[0]: tuple(r[1:]) for r in decontaminate.contamination_report(docs, table).collect()} == expected
 
 
+def test_contamination_of_a_repeated_row(spark):
+    rows = [(1, prose(1, 40)), (1, prose(1, 40)), (2, prose(2, 40))]
+    items = spark.createDataFrame([(5, " ".join(prose(1, 40).split()[4:20]))], "item_id int, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    report = decontaminate.contamination_report(docs, items).collect()
+    assert sorted((r["doc_id"], r["n_hit"], r["contaminated"]) for r in report) == [(1, 16, True), (1, 16, True), (2, 0, False)]
+
+
 def test_packing_places_every_token_once(docs):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))

@@ -61,7 +61,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10, id_co
 
     Returns distinct rows (doc_id, start, length, item_id): the first word's
     number (from 0) and the number of words.  Null and wordless texts match
-    nothing on either side; repeated items are all reported.
+    nothing on either side; repeated items are all reported, and repeated
+    document rows match like a single one.
     """
     windows = materialize(item_windows(items, window, item_col, item_text_col), "windows")
     sets = windows.select("window_id", "words").distinct()
@@ -90,7 +91,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10, id_co
         .select("window_id", "length", "n_parts", "rare.shingle", F.col("rare.pos").alias("at")), "prefixes")
     candidates = (found.join(prefix, "shingle").withColumn("start", F.col("pos") - F.col("at"))
                   .filter("start >= 0 and start + length <= n")
-                  .select("doc_id", "start", "length", "window_id", "n_parts"))
+                  .select("doc_id", "start", "length", "window_id", "n_parts").distinct())
     expected = (candidates.join(parts.select("window_id", "shingle", F.col("pos").alias("at")), "window_id")
                 .withColumn("pos", F.col("start") + F.col("at")))
     held = (expected.join(found.select("doc_id", "pos", "shingle"), ["doc_id", "pos", "shingle"], "left_semi")

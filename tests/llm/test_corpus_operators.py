@@ -221,6 +221,16 @@ def test_toxicity_and_quality_follow_their_labels(spark):
     assert quality.select_quality(docs, marks, keep=10).count() == 10
 
 
+def test_quality_drops_a_kind_of_text_without_labels(spark):
+    """Made-up junk of digits and marks, in a large source that no label covers."""
+    rows = [(k, prose(k, 80)) for k in range(200)]
+    rows += [(k, " ".join(w.upper() + "!!" for w in prose(k, 80).split())) for k in range(200, 240)]
+    rows += [(k, " ".join(f"{w}#{n}=$" for n, w in enumerate(prose(k, 80).split()))) for k in range(300, 500)]
+    marks = spark.createDataFrame([(k, int(k < 200)) for k in range(0, 240, 2)], "doc_id long, quality int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"] for r in quality.select_quality(docs, marks).collect()} == set(range(200))
+
+
 def test_arc_conversion_keeps_payloads(spark, tmp_path):
     pages = ["<p>a</p>", "<p>a</p>", "", "é\r\n\r\nWARC/1.0\r\n"]
     for version, extra in ((1, ""), (2, " 200 - - 0 x.arc")):

@@ -62,25 +62,30 @@ def shape_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, BUCKETS), np.int64)
+    counts = np.zeros(BUCKETS, np.int64)
     for batch in text_slices(batches, 0):
-        grams, rows = shape_buckets(batch.column(0))
-        good = batch.column(1).to_numpy(zero_copy_only=False)[rows] > 0
-        counts[0] += np.bincount(grams[good], minlength=BUCKETS)
-        counts[1] += np.bincount(grams, minlength=BUCKETS)
-    used = np.flatnonzero(counts[1])
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[0][used]), pa.array(counts[1][used])],
-                                     ["bucket", "good", "everything"])
+        counts += np.bincount(shape_buckets(batch.column(0))[0], minlength=BUCKETS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["bucket", "n"])
 
 
-def fit_ratio(sample: DataFrame) -> np.ndarray:
-    """Log ratio of the good-text model to the all-text model for every bucket, from rows (text, label)."""
-    counts = sample.mapInArrow(_count_grams, "bucket long, good long, everything long").groupBy("bucket").agg(
-        F.sum("good").alias("good"), F.sum("everything").alias("everything")).toArrow()
-    good, everything = np.full(BUCKETS, 0.1), np.full(BUCKETS, 0.1)
-    good[counts["bucket"].to_numpy()] += counts["good"].to_numpy()
-    everything[counts["bucket"].to_numpy()] += counts["everything"].to_numpy()
-    return np.log(good / good.sum()) - np.log(everything / everything.sum())
+def gram_counts(texts: DataFrame) -> np.ndarray:
+    """N-grams per bucket in all rows of a one-column table of texts."""
+    found = texts.mapInArrow(_count_grams, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(BUCKETS)
+    counts[found["bucket"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def fit_ratio(good: DataFrame, everything: DataFrame) -> np.ndarray:
+    """Log ratio of the good-text model to the all-text model for every bucket, from two tables of texts.
+
+    The counts of all text are scaled to the amount of good text, so that a
+    bucket too rare to be expected there weighs nothing, however large the
+    corpus is.
+    """
+    found, total = gram_counts(good), gram_counts(everything)
+    return np.log(found + 0.1) - np.log(total * (found.sum() / max(1, total.sum())) + 0.1)
 
 
 def _weigh(ratio):
@@ -132,7 +137,9 @@ def select_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS,
                    label_col: str = "quality") -> DataFrame:
     """Sample the documents that resemble the ones labelled good.
 
-    `labels` marks some documents (1 good, 0 not).  Weights are mean log
+    `labels` marks some documents (1 good, 0 not).  At most `fit_rows` of them
+    give the good-text model and the cut; the all-text model counts every
+    document.  Weights are mean log
     ratios per n-gram; `noise` scales the Gumbel noise that is added before
     the top k are taken (1 samples in proportion to the mean ratio, small
     values select almost surely by weight).  k is `keep`, or as many
@@ -143,7 +150,7 @@ def select_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS,
     spark = docs.sparkSession
     short_batches(spark)
     sample = materialize(labelled_sample(docs, labels, label_col, fit_rows, id_col, text_col), "quality-sample")
-    ratio = spark.sparkContext.broadcast(fit_ratio(sample))
+    ratio = spark.sparkContext.broadcast(fit_ratio(sample.filter("label > 0").select("text"), docs.select(text_col)))
     known = sample.select("label", "text").mapInArrow(_weigh(ratio), "id long, weight double").toArrow()
     cut = best_cut(known["weight"].to_numpy(), known["id"].to_numpy() > 0)
     uniform = (F.pmod(F.xxhash64("id"), F.lit(1 << 52)) + 0.5) / (1 << 52)

@@ -221,6 +221,21 @@ def test_toxicity_and_quality_follow_their_labels(spark):
     assert quality.select_quality(docs, marks, keep=10).count() == 10
 
 
+def test_toxicity_of_rare_and_inflected_words(spark):
+    """Made-up insults: each inflected form is in few labelled texts or in none."""
+    rows, labels = [], []
+    for k in range(600):
+        text = prose(k, 80)
+        if k % 10 == 0:
+            text += f" grobian{WORDS[k // 10]} grobian{WORDS[k // 10 + 1]}"
+        rows.append((k, text))
+        if k % 3:
+            labels.append((k, int(k % 10 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = toxicity.toxic_passages(docs, spark.createDataFrame(labels, "doc_id long, toxic int")).collect()
+    assert {r["doc_id"] for r in scores if r["score"] >= 0.7} == set(range(0, 600, 10))
+
+
 def test_quality_drops_a_kind_of_text_without_labels(spark):
     """Made-up junk of digits and marks, in a large source that no label covers."""
     rows = [(k, prose(k, 80)) for k in range(200)]

@@ -1,9 +1,12 @@
 """Find toxic passages as maximum-scoring segments of word log-odds.
 
 Log-odds with a Dirichlet prior compare how many labelled toxic and clean
-texts hold a word.  Words that stand out score their log-odds, all others
-slightly less than nothing, so a toxic passage is a stretch of text whose
-total is higher than that of any stretch around it.  One linear scan finds
+texts hold a word.  Words that stand out score their log-odds; a word that
+doesn't by itself scores those of its first letters if they do, so inflected
+forms share their evidence.  All others score slightly less than nothing, so a
+toxic passage is a stretch of text whose total is higher than that of any
+stretch around it.  How far a word must stand out is chosen by
+cross-validation on the labelled texts.  One linear scan finds
 all such segments.  Extreme-value statistics tell how many segments of that
 score chance would put into a clean text of the same length; this turns the
 passages of a text into one score between 0 and 1.
@@ -21,22 +24,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.samples import labelled_sample
-from tidemark.llm.words import PUNCTUATION, shingle_hashes, short_batches, text_slices, word_hashes
+from tidemark.llm.words import PUNCTUATION, mix, shingle_hashes, short_batches, text_slices, word_hashes
 from tidemark.session import materialize
 
 #: Labelled documents used for fitting, at most.
 FIT_ROWS = 12_000
 #: Prior texts of each class that hold a word.
 PRIOR = 0.5
-#: Standard deviations by which a word's log-odds must exceed zero.
-LEAST_Z = 3.5
+#: Standard deviations by which a word's log-odds must exceed zero: the choices, and the parts of the labelled texts
+#: that are scored in turn by models of the others to choose one.
+LEAST_Z, FOLDS = (1.5, 2.0, 2.5, 3.0, 3.5, 4.0), 4
+#: First letters that inflected forms of a word share.
+STEM_LETTERS = 5
 #: Passages that chance gives a clean text this often or less are reported.
 SIGNIFICANT = 0.5
 
 
 @dataclass(frozen=True)
 class WordOdds:
-    """Hashes and log-odds of toxic words, the score of any other word, extreme-value parameters, toxic share."""
+    """Hashes and log-odds of toxic words and stems, the score of any other word, extreme-value parameters, toxic share."""
 
     words: np.ndarray
     odds: np.ndarray
@@ -46,44 +52,99 @@ class WordOdds:
     prior: float
 
 
+def words_and_stems(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words and of their stems, and for each row the index of its first word (one more at the end)."""
+    words, first = word_hashes(texts, PUNCTUATION)
+    return words, mix(word_hashes(texts, PUNCTUATION, STEM_LETTERS)[0] + np.uint64(1)), first
+
+
+def _family(words: np.ndarray) -> np.uint64:
+    """A hash that near copies of a text mostly share."""
+    return shingle_hashes(words, 5).min()
+
+
 def _word_presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (word, toxic, family, n): a text's distinct words with their counts; near copies mostly share a family."""
+    """Rows (word, stem, toxic, family, n): a text's distinct words and stems with their counts; stems have a null stem."""
     for batch in text_slices(batches, 0):
-        words, first = word_hashes(batch.column(0), PUNCTUATION)
+        words, stems, first = words_and_stems(batch.column(0))
         labels = batch.column(1).to_numpy(zero_copy_only=False)
         for row in np.flatnonzero(np.diff(first)):
-            own = words[first[row]:first[row + 1]]
-            family = shingle_hashes(own, 5).min()
-            distinct, n = np.unique(own, return_counts=True)
+            own, heads = (x[first[row]:first[row + 1]] for x in (words, stems))
+            distinct, at, n = np.unique(own, return_index=True, return_counts=True)
+            shared, n_shared = np.unique(heads, return_counts=True)
+            size = len(distinct) + len(shared)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(distinct.view(np.int64)), pa.array(np.full(len(distinct), labels[row])),
-                 pa.array(np.full(len(distinct), family).view(np.int64)), pa.array(n)], ["word", "toxic", "family", "n"])
+                [pa.array(np.concatenate([distinct, shared]).view(np.int64)),
+                 pa.array(np.concatenate([heads[at], shared]).view(np.int64), mask=np.arange(size) >= len(distinct)),
+                 pa.array(np.full(size, labels[row])), pa.array(np.full(size, _family(own)).view(np.int64)),
+                 pa.array(np.concatenate([n, n_shared]))], ["word", "stem", "toxic", "family", "n"])
+
+
+def word_odds(words: np.ndarray, stems: np.ndarray, counts: np.ndarray, texts: np.ndarray, tokens: np.ndarray,
+              least_z: float) -> WordOdds:
+    """The model of sorted words and stems that stand out by `least_z`.
+
+    `stems` has the place of each word's stem, or -1.  Rows of `counts` are
+    clean and toxic texts with the word, then its clean and toxic tokens;
+    `texts` and `tokens` are the clean and toxic totals.
+    """
+    if not texts.all():
+        return WordOdds(np.zeros(0, np.uint64), np.zeros(0), -0.01, 1.0, 1.0, 0.5)
+    held, lacking = counts[:2] + PRIOR, texts[:, None] - counts[:2] + PRIOR
+    odds = np.log(held[1] / lacking[1]) - np.log(held[0] / lacking[0])
+    listed = (counts[1] > 1) & (odds > least_z * np.sqrt((1 / held).sum(0)))
+    own = counts[2:].copy()
+    apart = np.flatnonzero(listed & (stems >= 0))  # these words don't score as their stems
+    for k in range(2):
+        np.subtract.at(own[k], stems[apart], counts[2 + k][apart])
+    scores, (clean_n, toxic_n) = odds[listed], own[:, listed]
+    other = math.log1p(-max(min(0.5, toxic_n.sum() / tokens[1]), 1e-3))
+    chance = (clean_n + PRIOR) / (tokens[0] + PRIOR * max(1, len(scores)))
+    return WordOdds(words[listed], scores, other, *extreme_value_parameters(scores, chance, other), texts[1] / texts.sum())
+
+
+def _squared_errors(models):
+    """Squared errors of the scores that each model gives the texts of the part it was not fitted on."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        errors = np.zeros(len(LEAST_Z))
+        for batch in text_slices(batches, 0):
+            words, stems, first = words_and_stems(batch.column(0))
+            labels = batch.column(1).to_numpy(zero_copy_only=False)
+            for row in np.flatnonzero(np.diff(first)):
+                own, heads = (x[first[row]:first[row + 1]] for x in (words, stems))
+                for k, model in enumerate(models.value[int(_family(own) % np.uint64(FOLDS))]):
+                    errors[k] += (text_score(model, own, heads)[0] - labels[row]) ** 2
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(LEAST_Z))), pa.array(errors)], ["choice", "error"])
+
+    return compare
 
 
 def fit_word_odds(sample: DataFrame) -> WordOdds:
     """Fit the word scores on rows (text, label)."""
-    seen = materialize(sample.mapInArrow(_word_presence, "word long, toxic long, family long, n long"), "word-presence")
-    texts = {r["toxic"]: (r["texts"], r["tokens"]) for r in seen.groupBy("toxic").agg(
-        F.count_distinct("family").alias("texts"), F.sum("n").alias("tokens")).collect()}
-    if not texts.get(1) or not texts.get(0):
-        return WordOdds(np.zeros(0, np.uint64), np.zeros(0), -0.01, 1.0, 1.0, 0.5)
-    (toxic, toxic_tokens), (clean, clean_tokens) = texts[1], texts[0]
-    held = seen.groupBy("word", "toxic", "family").agg(F.sum("n").alias("n")).groupBy("word").agg(
-        *[F.sum(F.when(F.col("toxic") == k, x).otherwise(0)).cast("double").alias(name)
-          for k, x, name in ((1, F.lit(1), "t"), (0, F.lit(1), "c"), (1, F.col("n"), "t_n"), (0, F.col("n"), "c_n"))])
-    odds = (F.log((F.col("t") + PRIOR) / (F.lit(toxic) - F.col("t") + PRIOR))
-            - F.log((F.col("c") + PRIOR) / (F.lit(clean) - F.col("c") + PRIOR)))
-    spread = F.sqrt(1 / (F.col("t") + PRIOR) + 1 / (F.col("c") + PRIOR))
-    table = (held.filter("t > 1").withColumn("odds", odds).filter(F.col("odds") > LEAST_Z * spread)
-             .select("word", "odds", "t_n", "c_n").toPandas())
-    words = table["word"].to_numpy(np.int64).view(np.uint64)
+    seen = materialize(sample.mapInArrow(_word_presence, "word long, stem long, toxic long, family long, n long"), "word-presence")
+    fold = F.pmod("family", F.lit(FOLDS))  # FOLDS being a power of two, the hash's sign doesn't matter
+    texts, tokens = np.zeros((FOLDS, 2)), np.zeros((FOLDS, 2))
+    for r in seen.filter("stem is not null").groupBy(fold.alias("fold"), "toxic").agg(
+            F.count_distinct("family").alias("texts"), F.sum("n").alias("tokens")).collect():
+        texts[r["fold"], r["toxic"]], tokens[r["fold"], r["toxic"]] = r["texts"], r["tokens"]
+    cells = [F.sum(F.when((F.col("toxic") == toxic) & (fold == k), x).otherwise(0)).cast("double").alias(f"{name}{toxic}_{k}")
+             for k in range(FOLDS) for name, x in (("texts", F.lit(1)), ("tokens", F.col("n"))) for toxic in (0, 1)]
+    table = (seen.groupBy("word", "toxic", "family").agg(F.sum("n").alias("n"), F.first("stem").alias("stem"))
+             .groupBy("word").agg(F.first("stem").alias("stem"), F.sum("toxic").alias("n_toxic"), *cells)
+             .filter("n_toxic > 1").drop("n_toxic").toArrow())
+    words = table["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
-    scores = table["odds"].to_numpy(float)[order]
-    share = min(0.5, table["t_n"].sum() / toxic_tokens)
-    other = math.log1p(-max(share, 1e-3))
-    chance = (table["c_n"].to_numpy(float)[order] + PRIOR) / (clean_tokens + PRIOR * max(1, len(scores)))
-    return WordOdds(words[order], scores, other, *extreme_value_parameters(scores, chance, other),
-                    toxic / (toxic + clean))
+    words = words[order]
+    stems = table["stem"].fill_null(0).to_numpy().view(np.uint64)[order]
+    whole = table["stem"].is_valid().to_numpy()[order]
+    stems = np.where(whole, np.searchsorted(words, stems), -1)  # a word in two toxic texts has its stem there too
+    counts = np.array([c.to_numpy() for c in table.columns[2:]]).reshape(FOLDS, 4, -1)[:, :, order]
+    total = counts.sum(0), texts.sum(0), tokens.sum(0)
+    models = [[word_odds(words, stems, total[0] - counts[k], total[1] - texts[k], total[2] - tokens[k], z)
+               for z in LEAST_Z] for k in range(FOLDS)]
+    errors = sample.mapInArrow(_squared_errors(sample.sparkSession.sparkContext.broadcast(models)), "choice long, error double")
+    best = errors.groupBy("choice").agg(F.sum("error").alias("error")).orderBy("error", F.desc("choice")).first()
+    return word_odds(words, stems, *total, LEAST_Z[best["choice"]] if best else LEAST_Z[-1])
 
 
 def extreme_value_parameters(scores: np.ndarray, chance: np.ndarray, other: float) -> tuple[float, float]:
@@ -125,32 +186,34 @@ def maximal_segments(places: np.ndarray, scores: np.ndarray, other: float) -> li
     return [(a, b, after - before) for a, b, before, after in segments]
 
 
+def text_score(model: WordOdds, words: np.ndarray, stems: np.ndarray) -> tuple[float, list[dict]]:
+    """Score of one text, given its words and their stems, and its significant passages."""
+    if not len(model.words):
+        return 0.0, []
+    at = np.searchsorted(model.words, [words, stems])
+    at[at == len(model.words)] = 0
+    own, shared = model.words[at] == [words, stems]
+    places = np.flatnonzero(own | shared)
+    scores = model.odds[np.where(own, *at)[places]]
+    evidence, found = [], []
+    for start, end, total in maximal_segments(places, scores, model.other):
+        strength = model.decay * total - math.log(max(1.0, model.rate * len(words)))
+        if math.exp(-strength) <= SIGNIFICANT:
+            evidence.append(strength)
+            found.append({"start": start, "end": end + 1, "score": total})
+    return model.prior / (model.prior + (1 - model.prior) * math.exp(-max(evidence))) if evidence else 0.0, found
+
+
 def _score(model):
     kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = model.value
         for batch in text_slices(batches, 1):
-            words, first = word_hashes(batch.column(1), PUNCTUATION)
-            results, found = np.zeros(batch.num_rows), [[] for _ in range(batch.num_rows)]
-            if len(m.words):
-                at = np.searchsorted(m.words, words)
-                at[at == len(m.words)] = 0
-                hits = np.flatnonzero(m.words[at] == words)
-                rows = np.searchsorted(first, hits, side="right") - 1
-                edges = np.flatnonzero(np.diff(rows, prepend=-1, append=-1))
-                for a, b in zip(edges, edges[1:]):
-                    row = rows[a]
-                    n, evidence = first[row + 1] - first[row], []
-                    for start, end, total in maximal_segments(hits[a:b] - first[row], m.odds[at[hits[a:b]]], m.other):
-                        strength = m.decay * total - math.log(max(1.0, m.rate * n))
-                        if math.exp(-strength) <= SIGNIFICANT:
-                            evidence.append(strength)
-                            found[row].append({"start": start, "end": end + 1, "score": total})
-                    if evidence:
-                        results[row] = m.prior / (m.prior + (1 - m.prior) * math.exp(-max(evidence)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(results), pa.array(found, kind)],
-                                             ["doc_id", "score", "passages"])
+            words, stems, first = words_and_stems(batch.column(1))
+            results = [text_score(model.value, words[a:b], stems[a:b]) for a, b in zip(first, first[1:])]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([r[0] for r in results], pa.float64()), pa.array([r[1] for r in results], kind)],
+                ["doc_id", "score", "passages"])
 
     return score
 

@@ -86,10 +86,12 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.R
             at = end
 
 
-def word_hashes(texts: pa.Array, between: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, between: np.ndarray = WHITE_SPACE,
+                letters: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in text order, and for each row the index of its first word (one more at the end).
 
-    `between` marks the bytes that separate words.
+    `between` marks the bytes that separate words.  With `letters`, only so
+    many characters at the start of each word are hashed.
     """
     body, offsets = string_buffers(texts)
     n = len(body)
@@ -117,6 +119,10 @@ def word_hashes(texts: pa.Array, between: np.ndarray = WHITE_SPACE) -> tuple[np.
             after[-1] = False
             after[:-1] = inside[1:]
             ends = np.flatnonzero(inside & (~after | cut[at + 1:end + 1])) + 1
+            if letters:
+                heads = np.flatnonzero((part & 0xC0) != 0x80)  # bytes that begin a UTF-8 character
+                limit = np.searchsorted(heads, starts) + letters
+                ends = np.minimum(ends, np.append(heads, len(part))[np.minimum(limit, len(heads))])
             up, down = _power_tables(len(part))
             sums = np.zeros(len(part) + 1, _U)
             np.cumsum(_BYTE_CODE[part] * up[:len(part)], out=sums[1:])

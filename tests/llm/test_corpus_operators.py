@@ -152,21 +152,27 @@ def test_language_model_beats_word_frequencies(spark, docs):
     assert scores.score.sum() > scores.base_score.sum()
 
 
-def test_language_model_odds_sum_to_one():
+def test_language_model_odds_sum_to_one(spark):
     random = np.random.RandomState(3)
-    ids = np.sort(random.randint(1, 1 << 40, 50).astype(np.uint64) * np.uint64(1024))
-    keys = np.unique(np.repeat(ids, 4) | random.randint(0, 3, 200).astype(np.uint64))
-    counts = random.randint(1, 90, len(keys))
-    context = (keys & np.uint64(1023)).astype(int)
-    rounds = [language_model.Totals(int(counts.sum()), 50, 0.6, np.bincount(context, counts, 1024),
-                                    np.bincount(context, minlength=1024), 50.0)]
-    for number in range(1, language_model.ROUNDS + 1):
-        tables = language_model.seat(keys, counts, rounds[-1], [number, 0])
-        rounds.append(language_model.replace(rounds[-1], tables=np.bincount(context, tables, 1024)))
-    for restaurant in (0, 1, 2, 9):
-        wanted = np.append(ids, np.uint64(1 << 60)) | np.uint64(restaurant)
-        odds, _ = language_model.word_odds(keys, counts, 0, rounds, wanted)
-        assert (10 ** odds).sum() == pytest.approx(1, abs=0.02)
+    counts = random.randint(0, 90, (50, 4)) * (random.rand(50, 4) < 0.6)
+    counts[:, 0] += 1
+    counts = np.pad(counts, ((0, 1), (0, 1)))  # an unknown word, and a preceding word without followers
+    rows = [(w * 5 + u, w, u, int(counts[w, u]), 1) for w in range(51) for u in range(5)]
+    pairs = spark.createDataFrame(rows, "pair long, word long, before long, n long, seen long")
+    odds, tokens = language_model.pair_odds(pairs)
+    total = np.zeros(5)
+    for r in odds.collect():
+        total[r["pair"] % 5] += 10 ** r["score"]
+    assert tokens == counts.sum() and total == pytest.approx(np.ones(5), abs=1e-9)
+
+
+def test_language_model_tells_preceding_words_apart(spark):
+    """Each of 6,000 words has one follower, so a model that knows the very word before foresees it more often than not."""
+    from pyspark.sql import functions as F
+    rows = [(k, " ".join(f"w{n}" for n in range(k % 30 * 200, k % 30 * 200 + 200))) for k in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    scores = language_model.score_texts(docs, F.col("doc_id") >= 30).filter("doc_id < 30").toPandas()
+    assert (scores.score / scores.n_tokens).min() > np.log10(0.5)
 
 
 def test_vector_search_equals_full_products(spark):

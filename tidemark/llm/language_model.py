@@ -1,22 +1,21 @@
 """Score texts with a hierarchical Pitman-Yor language model learned from the corpus.
 
-Words are drawn from Chinese restaurants, one for each class of the preceding
-word; all of them share one parent restaurant, whose base is uniform over the
-known words and one unknown word.  Gibbs sweeps sample at how many tables the
-customers of each word sit, given how full the restaurants are and how likely
-the parent is to serve the word.  Predictive probabilities are averaged over
-the last seatings.
-
-Counts are kept in blocks of words, so a word's seating is sampled in one
-task and only totals per restaurant are shared.  Documents meet the counts in
-the same blocks, except for the most frequent words: their probabilities fit
-in one small table, which every task has.
+Words are drawn from Chinese restaurants, one for each preceding word; all of
+them share one parent restaurant, whose base is uniform over the known words
+and one unknown word.  Gibbs sweeps sample at how many tables the customers of
+each word sit, given how full the restaurants are and how likely the parent is
+to serve the word.  Predictive probabilities are averaged over the last
+seatings.
+
+Pairs of a word and the one before it are rows of a table, and so are the
+totals per word and per restaurant, which are joined to the pairs before each
+sweep.  Documents meet the probabilities of their pairs in a join, except for
+the most frequent pairs, which every task has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,273 +25,166 @@ from pyspark.sql import functions as F
 from tidemark.llm.words import mix, short_batches, text_slices, word_hashes
 from tidemark.session import materialize
 
-#: Classes of preceding words; a word's id leaves room for one in its lowest bits.
-CONTEXTS = 1024
-#: Most frequent words, whose probabilities every task holds.
-COMMON_WORDS = 2_048
-#: Distinct counts per block of words, and those a task holds before it hands them on.
-BLOCK_COUNTS, FLUSH_TOKENS = 400_000, 1_000_000
-#: Rounds of sampling; the last KEPT seatings are averaged. Sweeps alternate tables and parent within a round.
-ROUNDS, KEPT, SWEEPS = 3, 2, 2
+#: Pairs that make up at least one in so many tokens are shared with every task; there can't be more of them.
+COMMON_PAIRS = 500_000
+#: Tokens a task counts before it hands them on.
+FLUSH_TOKENS = 1_000_000
+#: Sweeps of sampling; the last two seatings are averaged.
+SWEEPS = 6
+STRENGTH = 1.0
 _U = np.uint64
-_END = mix(np.array([7], _U))[0] & ~_U(CONTEXTS - 1)
-_CLASS = _U(CONTEXTS - 1)
+_END = mix(np.array([7], _U))[0]
 
 
-@dataclass(frozen=True)
-class Totals:
-    """Sizes of the corpus and, per restaurant, customers and tables; the parent's customers are its children's tables."""
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Pair, word and word before of all tokens, the end included, and their rows."""
+    hashes, first = word_hashes(texts)
+    n = len(first) - 1
+    words = np.insert(hashes, first[1:], _END)
+    before = np.empty_like(words)
+    before[1:] = words[:-1]
+    before[first[:-1] + np.arange(n)] = _END
+    return mix(words + mix(before + _U(1))), words, before, np.repeat(np.arange(n), np.diff(first) + 1)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (pair, word, before, n, seen): n counts training tokens, seen all tokens."""
+    def flush():
+        pairs, words, before, training = (np.concatenate(c) for c in zip(*parts))
+        pairs, first, at = np.unique(pairs, return_index=True, return_inverse=True)
+        return pa.RecordBatch.from_arrays(
+            [*(pa.array(c.view(np.int64)) for c in (pairs, words[first], before[first])),
+             pa.array(np.bincount(at, training).astype(np.int64)), pa.array(np.bincount(at))],
+            ["pair", "word", "before", "n", "seen"])
+
+    parts, held = [], 0
+    for batch in text_slices(batches, 0):
+        *keys, rows = _tokens(batch.column(0))
+        parts.append((*keys, batch.column(1).to_numpy(zero_copy_only=False)[rows]))
+        held += len(rows)
+        if held >= FLUSH_TOKENS:
+            yield flush()
+            parts, held = [], 0
+    if held:
+        yield flush()
 
-    tokens: int
-    words: int
-    discount: float
-    customers: np.ndarray
-    tables: np.ndarray
-    parent_words: float
-    strength: float = 1.0
 
+def draw_binomial(trials: np.ndarray, odds: np.ndarray, uniform: np.ndarray) -> np.ndarray:
+    """Binomial numbers by inversion of the given uniform ones; trials * odds should not exceed a few hundred."""
+    odds = np.clip(odds, 0, 1 - 1e-12)
+    drawn, chance = np.zeros(len(trials)), np.exp(trials * np.log1p(-odds))
+    below, live = chance.copy(), np.flatnonzero(uniform > chance)
+    while len(live):
+        chance[live] *= (trials[live] - drawn[live]) / (drawn[live] + 1) * odds[live] / (1 - odds[live])
+        drawn[live] += 1
+        below[live] += chance[live]
+        live = live[(uniform[live] > below[live]) & (drawn[live] < trials[live])]
+    return drawn
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Keys (word id and class of the word before) of all tokens, the end included, and their rows."""
-    words, first = word_hashes(texts)
-    n = len(first) - 1
-    ids = np.insert(words & ~_CLASS, first[1:], _END)
-    starts = first[:-1] + np.arange(n)
-    before = np.empty_like(ids)
-    before[1:] = ids[:-1]
-    before[starts] = _END
-    return ids | (mix(before) & _CLASS), np.repeat(np.arange(n), np.diff(first) + 1)
-
-
-def _block_rows(keys, columns, blocks):
-    """Sorted keys with their columns, packed by block of words: (block, part) pairs."""
-    block = (mix(keys & ~_CLASS) % _U(blocks)).astype(np.int64)
-    order = np.argsort(block, kind="stable")
-    edges = np.flatnonzero(np.diff(block[order], prepend=-1, append=-1))
-    for a, b in zip(edges, edges[1:]):
-        at = order[a:b]
-        yield int(block[at[0]]), keys[at].tobytes() + b"".join(c[at].tobytes() for c in columns)
-
-
-def _count(blocks: int):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush():
-            keys, n = np.unique(np.concatenate(parts), return_counts=True)
-            block, data = zip(*_block_rows(keys, [n.astype(np.uint32)], blocks))
-            return pa.RecordBatch.from_arrays([pa.array(block), pa.array(data, pa.binary())], ["block", "data"])
-
-        parts, held = [], 0
-        for batch in text_slices(batches, 0):
-            parts.append(_tokens(batch.column(0))[0])
-            held += len(parts[-1])
-            if held >= FLUSH_TOKENS:
-                yield flush()
-                parts, held = [], 0
-        if held:
-            yield flush()
 
-    return count
-
-
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per block with summed counts; blocks arrive sorted."""
-    def merged(block, parts):
-        keys = np.concatenate([np.frombuffer(p, _U, len(p) // 12) for p in parts])
-        n = np.concatenate([np.frombuffer(p, np.uint32, len(p) // 12, len(p) // 12 * 8) for p in parts])
-        keys, at = np.unique(keys, return_inverse=True)
-        total = np.bincount(at, n).astype(np.int64)
-        return pa.RecordBatch.from_arrays([pa.array([block]), pa.array([keys.tobytes()], pa.binary()),
-                                           pa.array([total.tobytes()], pa.binary())], ["block", "keys", "counts"])
-
-    held, parts = None, []
-    for batch in batches:
-        for block, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-            if block != held and parts:
-                yield merged(held, parts)
-                parts = []
-            held = block
-            parts.append(data.as_py())
-    if parts:
-        yield merged(held, parts)
-
-
-def _words_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First key of every word in sorted keys, and the word number of every key."""
-    new = np.append(True, (keys[1:] & ~_CLASS) != (keys[:-1] & ~_CLASS))
-    return np.flatnonzero(new), np.cumsum(new) - 1
-
-
-def parent_odds(tables: np.ndarray, totals: Totals) -> np.ndarray:
-    """The parent's probability of words that have this many tables below it (0 for an unknown word)."""
-    below = totals.tables.sum()
-    base = (totals.strength + totals.discount * totals.parent_words) / (totals.words + 1)
-    return (np.maximum(tables - totals.discount, 0) * (tables > 0) + base) / (totals.strength + below)
-
-
-def seat(keys: np.ndarray, counts: np.ndarray, totals: Totals, seed: list[int]) -> np.ndarray:
-    """Sample the number of tables of every (word, restaurant) by Gibbs sweeps from one table each."""
-    random, tables = np.random.default_rng(seed), np.ones(len(keys))
-    starts, word = _words_of(keys)
-    several = np.flatnonzero(counts > 1)
-    restaurant = (keys[several] & _CLASS).astype(np.int64)
-    for _ in range(SWEEPS):
-        parent = parent_odds(np.add.reduceat(tables, starts), totals)[word[several]] if len(keys) else tables
-        fresh = (totals.strength + totals.discount * totals.tables[restaurant]) * parent
-        seated, sat, live = np.ones(len(several)), np.ones(len(several)), np.arange(len(several))
-        while len(live):  # seat customers one by one, and large parties in growing steps
-            step = np.minimum(np.maximum(1, sat[live] // 32), counts[several[live]] - sat[live])
-            odds = fresh[live] / (sat[live] - totals.discount * seated[live] + fresh[live])
-            seated[live] += random.binomial(step.astype(np.int64), np.clip(odds, 0, 1))
-            sat[live] += step
-            live = live[sat[live] < counts[several[live]]]
-        tables[several] = seated
+def seat(pairs: np.ndarray, counts: np.ndarray, fresh: np.ndarray, discount: float, sweep: int) -> np.ndarray:
+    """Sample the number of tables of every pair; `fresh` weighs a new table against the customers seated.
+
+    The random numbers depend on pair and sweep alone, not on the order of rows.
+    """
+    tables, sat, live = np.ones(len(pairs)), np.ones(len(pairs)), np.flatnonzero(counts > 1)
+    state = mix(pairs + _U(sweep))
+    while len(live):  # seat customers one by one, and large parties in growing steps
+        odds = fresh[live] / (sat[live] - discount * tables[live] + fresh[live])
+        step = np.minimum(np.clip(sat[live] // 32, 1, np.maximum(1, 100 // odds)), counts[live] - sat[live])
+        state[live] = mix(state[live] + _U(0x9E3779B97F4A7C15))
+        tables[live] += draw_binomial(step, odds, (state[live] >> _U(11)) / 2.0 ** 53)
+        sat[live] += step
+        live = live[sat[live] < counts[live]]
     return tables
 
 
-def _table_totals(totals, number):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = np.zeros(CONTEXTS)
-        for batch in batches:
-            for block, keys, counts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                keys = np.frombuffer(keys.as_buffer(), _U)
-                seated = seat(keys, np.frombuffer(counts.as_buffer(), np.int64), totals.value, [number, block])
-                tables += np.bincount((keys & _CLASS).astype(np.int64), seated, CONTEXTS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CONTEXTS)), pa.array(tables)], ["context", "tables"])
-
-    return count
-
-
-def _corpus_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per restaurant: customers, words, words seen once and twice; row -1: distinct words; others: frequent words."""
-    out = np.zeros((4, CONTEXTS), np.int64)
-    words, common = 0, []
-    for batch in batches:
-        for keys, counts in zip(batch.column(1), batch.column(2)):
-            keys, counts = np.frombuffer(keys.as_buffer(), _U), np.frombuffer(counts.as_buffer(), np.int64)
-            context = (keys & _CLASS).astype(np.int64)
-            for k, part in enumerate((counts, counts > 0, counts == 1, counts == 2)):
-                out[k] += np.bincount(context, part, CONTEXTS).astype(np.int64)
-            starts, _ = _words_of(keys)
-            total = np.add.reduceat(counts, starts)
-            words += len(starts)
-            top = np.argsort(-total, kind="stable")[:COMMON_WORDS]
-            common.append((keys[starts[top]] & ~_CLASS, total[top]))
-    if common:
-        ids, n = (np.concatenate(c) for c in zip(*common))
-        top = np.argsort(-n, kind="stable")[:COMMON_WORDS]
-        rows = np.concatenate([np.vstack([np.zeros((1, CONTEXTS), np.int64), np.arange(CONTEXTS)[None], out]).T,
-                               [[1, 0, words, 0, 0, 0]],
-                               np.stack([np.full(len(top), 2), ids[top].view(np.int64), n[top], *np.zeros((3, len(top)), np.int64)]).T])
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in rows.T], ["kind", "key", "a", "b", "c", "d"])
-
-
-def kept_seatings(keys: np.ndarray, counts: np.ndarray, block: int, rounds: list[Totals]) -> list[np.ndarray]:
-    """The seatings of a block that are averaged, sampled again from the same seeds."""
-    return [seat(keys, counts, rounds[n - 1], [n, block]) for n in range(len(rounds) - KEPT, len(rounds))]
-
-
-def word_odds(keys: np.ndarray, counts: np.ndarray, block: int, rounds: list[Totals], wanted: np.ndarray,
-              seatings: list[np.ndarray] | None = None):
-    """log10 probability and training count of the wanted keys, which belong to this block of sorted keys."""
-    starts, word = _words_of(keys) if len(keys) else (np.zeros(0, np.int64),) * 2
-    total = np.add.reduceat(counts, starts) if len(keys) else counts
-    ids = keys[starts] & ~_CLASS
-
-    def find(sorted_keys, values, missing):
-        if not len(sorted_keys):
-            return np.full(len(wanted), missing, float)
-        at = np.minimum(np.searchsorted(sorted_keys, values), len(sorted_keys) - 1)
-        return np.where(sorted_keys[at] == values, at, missing)
-
-    at_word, at_key = find(ids, wanted & ~_CLASS, -1).astype(int), find(keys, wanted, -1).astype(int)
-    restaurant, odds = (wanted & _CLASS).astype(np.int64), np.zeros(len(wanted))
-    for totals, seated in zip(rounds[-KEPT:], seatings or kept_seatings(keys, counts, block, rounds)):
-        parent = parent_odds(np.append(np.add.reduceat(seated, starts) if len(keys) else [], 0)[at_word], totals)
-        own = np.where(at_key >= 0, np.append(counts - totals.discount * seated, 0)[at_key], 0)
-        share = totals.strength + totals.discount * totals.tables[restaurant]
-        odds += (own + share * parent) / (totals.strength + totals.customers[restaurant])
-    return np.log10(odds / KEPT), np.where(at_word >= 0, np.append(total, 0)[at_word], 0)
-
-
-def _common_odds(rounds, common):
-    """Rows (word, odds of all restaurants, count) of the common words of each block."""
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _seat_rows(discount: float, sweep: int):
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, keys, counts in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-                keys = np.frombuffer(keys.as_buffer(), _U)
-                here = np.intersect1d(keys & ~_CLASS, common.value)
-                if len(here):
-                    wanted = (here[:, None] | np.arange(CONTEXTS, dtype=_U)).ravel()
-                    odds, n = word_odds(keys, np.frombuffer(counts.as_buffer(), np.int64), block, rounds.value, wanted)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(here.view(np.int64)), pa.array([o.tobytes() for o in odds.reshape(-1, CONTEXTS).astype("f4")], pa.binary()),
-                         pa.array(n.reshape(-1, CONTEXTS)[:, 0].astype(np.int64))], ["word", "odds", "n"])
+            tables = seat(batch["pair"].to_numpy().view(_U), batch["n"].to_numpy(), batch["fresh"].to_numpy(), discount, sweep)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:6], pa.array(tables)],
+                                             ["pair", "word", "before", "n", "seen", "earlier", "tables"])
 
-    return find
+    return rows
 
 
-PART = "block long, doc_id long, n_tokens long, n_known long, base double, score double, data binary"
+def pair_odds(pairs: DataFrame) -> tuple[DataFrame, int]:
+    """Fit the model to rows (pair, word, before, n, seen); pairs with n = 0 are only scored.
 
+    Returns rows (pair, seen, known, base, score) and the number of training
+    tokens: known is 1 if training texts hold the word; base and score are
+    log10 probabilities by word frequencies and by the model.
+    """
+    once = F.when(F.col("n") == 1, 1).otherwise(0)
+    words = materialize(pairs.filter("n > 0").groupBy("word").agg(
+        F.sum("n").alias("word_n"), F.sum(once).alias("single")), "words")
+    contexts = materialize(pairs.filter("n > 0").groupBy("before").agg(
+        F.sum("n").alias("customers"), F.sum(once).alias("single")), "contexts")
+    n_words = words.count()
+    tokens, single, double = (x or 0 for x in pairs.agg(
+        F.sum("n"), F.sum(once), F.sum(F.when(F.col("n") == 2, 1).otherwise(0))).first())
+    discount = min(0.95, max(0.05, single / max(1, single + 2 * double)))
+
+    def totals(table, key, seats, name):
+        """Tables per word or restaurant; a pair seen once has one table always."""
+        seated = seats.groupBy(key).agg(F.sum("tables").alias("t"), F.sum("earlier").alias("e"))
+        return table.join(seated, key, "left").select(
+            *[c for c in table.columns if c != "single"], (F.col("single") + F.coalesce("t", F.lit(0.0))).alias(f"{name}_tables"),
+            (F.col("single") + F.coalesce("e", F.lit(0.0))).alias(f"{name}_earlier"))
+
+    def parent(tables, below):
+        base = (STRENGTH + discount * n_words) / (n_words + 1)
+        return (F.greatest(tables - discount, F.lit(0.0)) + base) / (STRENGTH + below)
+
+    def with_totals(rows, seats):
+        joined = (rows.join(totals(words, "word", seats, "word"), "word", "left")
+                  .join(totals(contexts, "before", seats, "context"), "before", "left"))
+        return joined.na.fill(0, ["word_n", "customers", *(f"{a}_{b}" for a in ("word", "context") for b in ("tables", "earlier"))])
+
+    def fresh(when, below):
+        return (STRENGTH + discount * F.col(f"context_{when}")) * parent(F.col(f"word_{when}"), below)
+
+    def all_tables(seats):
+        return [single + (x or 0) for x in seats.agg(F.sum("tables"), F.sum("earlier")).first()]
+
+    several = pairs.filter("n > 1").select("pair", "word", "before", "n", "seen")
+    seats = materialize(several.withColumns({"earlier": F.lit(1.0), "tables": F.lit(1.0)}), "seats")
+    for sweep in range(1, SWEEPS + 1):
+        rows = with_totals(seats, seats).select("pair", "word", "before", "n", "seen", F.col("tables").alias("earlier"),
+                                                fresh("tables", all_tables(seats)[0]).alias("fresh"))
+        seats = materialize(rows.mapInArrow(_seat_rows(discount, sweep), seats.schema), "seats")
+    few = pairs.filter("n <= 1").select("pair", "word", "before", "n", "seen").withColumns(
+        {"earlier": F.col("n").cast("double"), "tables": F.col("n").cast("double")})
+    odds = sum((F.col("n") - discount * F.col(when) + fresh(when, below)) / (STRENGTH + F.col("customers"))
+               for when, below in zip(("tables", "earlier"), all_tables(seats))) / 2
+    return with_totals(few.unionByName(seats), seats).select(
+        "pair", "seen", (F.col("word_n") > 0).cast("long").alias("known"),
+        F.log10((F.col("word_n") + 0.5) / (tokens + 0.5 * (n_words + 1))).alias("base"), F.log10(odds).alias("score")), tokens
+
+
+PART = "doc_id long, pair long, n_tokens long, known long, base double, score double"
+
+
+def _score_common(common):
+    """Per document the sums over its common pairs; its other pairs are rows of their own."""
+    names = [c.split()[0] for c in PART.split(", ")]
 
-def _score_common(blocks, model):
-    """Per document the sums over its common words; its other words go on in blocks."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, odds, bases = model.value
-
-        def flush():
-            keys, docs = (np.concatenate(c) for c in zip(*parts))
-            rows = list(_block_rows(keys, [docs], blocks))
-            n = len(rows)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows]), *[pa.nulls(n, pa.int64())] * 3, *[pa.nulls(n, pa.float64())] * 2,
-                 pa.array([r[1] for r in rows], pa.binary())], ["block", "doc_id", "n_tokens", "n_known", "base", "score", "data"])
-
-        parts, held = [], 0
+        pairs, *values = common.value
         for batch in text_slices(batches, 1):
-            keys, rows = _tokens(batch.column(1))
+            keys, _, _, rows = _tokens(batch.column(1))
             n = batch.num_rows
-            at = np.minimum(np.searchsorted(words, keys & ~_CLASS), max(0, len(words) - 1))
-            common = words[at] == (keys & ~_CLASS) if len(words) else np.zeros(len(keys), bool)
-            at, own = at[common], rows[common]
+            at = np.minimum(np.searchsorted(pairs, keys), max(0, len(pairs) - 1))
+            found = pairs[at] == keys if len(pairs) else np.zeros(len(keys), bool)
+            known, base, odds = (np.bincount(rows[found], v[at[found]], n) for v in values)
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(n, pa.int64()), batch.column(0), pa.array(np.bincount(rows, minlength=n)),
-                 pa.array(np.bincount(own, minlength=n)), pa.array(np.bincount(own, bases[at], n)),
-                 pa.array(np.bincount(own, odds[at, (keys[common] & _CLASS).astype(int)], n)), pa.nulls(n, pa.binary())],
-                ["block", "doc_id", "n_tokens", "n_known", "base", "score", "data"])
-            if not common.all():
-                parts.append((keys[~common], batch.column(0).to_numpy()[rows[~common]]))
-                held += len(parts[-1][0])
-            if held >= FLUSH_TOKENS:
-                yield flush()
-                parts, held = [], 0
-        if held:
-            yield flush()
-
-    return score
-
-
-def _score_blocks(rounds):
-    """Per task and document the sums over words that came in blocks, each after its block of counts."""
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, keys, counts, totals = None, np.zeros(0, _U), np.zeros(0, np.int64), rounds.value
-        last, seatings = totals[-1], None
-        for batch in batches:
-            for block, first, second, data in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
-                if first.is_valid:
-                    now, keys = block, np.frombuffer(first.as_py(), _U)
-                    counts, seatings = np.frombuffer(second.as_py(), np.int64), None
-                    continue
-                if block != now:  # no training token fell into this block
-                    now, keys, counts, seatings = block, np.zeros(0, _U), np.zeros(0, np.int64), None
-                seatings = seatings or kept_seatings(keys, counts, block, totals)
-                data = data.as_py()
-                wanted, docs = np.frombuffer(data, _U, len(data) // 16), np.frombuffer(data, np.int64, -1, len(data) // 2)
-                odds, n = word_odds(keys, counts, block, totals, wanted, seatings)
-                base = np.log10((n + 0.5) / (last.tokens + 0.5 * (last.words + 1)))
-                docs, at = np.unique(docs, return_inverse=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(docs), pa.array(np.bincount(at, n > 0).astype(np.int64)), pa.array(np.bincount(at, base)),
-                     pa.array(np.bincount(at, odds))], ["doc_id", "n_known", "base", "score"])
+                [batch.column(0), pa.nulls(n, pa.int64()), pa.array(np.bincount(rows, minlength=n)),
+                 pa.array(known.astype(np.int64)), pa.array(base), pa.array(odds)], names)
+            rest, n = keys[~found], int((~found).sum())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(rows[~found])), pa.array(rest.view(np.int64)), *[pa.nulls(n, pa.int64())] * 2,
+                 *[pa.nulls(n, pa.float64())] * 2], names)
 
     return score
 
@@ -308,40 +200,22 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     """
     spark = docs.sparkSession
     short_batches(spark)
-    share = spark.sparkContext.broadcast
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), training.alias("training"))
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(1, size // 16 // BLOCK_COUNTS)
-    counts = materialize(
-        texts.filter("training").select("text").mapInArrow(_count(blocks), "block long, data binary").repartition("block")
-        .sortWithinPartitions("block").mapInArrow(_merge, "block long, keys binary, counts binary"), "word-counts")
-    found = counts.mapInArrow(_corpus_totals, "kind long, key long, a long, b long, c long, d long").groupBy("kind", "key").agg(
-        *[F.sum(c).alias(c) for c in "abcd"]).orderBy("kind", F.desc("a"), "key").limit(CONTEXTS + 1 + COMMON_WORDS).toPandas()
-    per, common = found[found.kind == 0].sort_values("key"), found[found.kind == 2]
-    customers, tables = (np.bincount(per.key, per[c], CONTEXTS) for c in "ab")
-    words = int(found[found.kind == 1].a.sum())
-    discount = min(0.95, max(0.05, per.c.sum() / max(1, per.c.sum() + 2 * per.d.sum())))
-    rounds = [Totals(int(per.a.sum()), words, discount, customers, tables, float(words))]
-    for number in range(1, ROUNDS + 1):
-        seated = counts.mapInArrow(_table_totals(share(rounds[-1]), number), "context long, tables double").groupBy(
-            "context").agg(F.sum("tables").alias("tables")).toPandas()
-        rounds.append(replace(rounds[-1], tables=np.bincount(seated.context, seated.tables, CONTEXTS)))
-    model = share(rounds)
-    top = counts.mapInArrow(_common_odds(model, share(np.sort(common.key.to_numpy(np.int64).view(_U)))),
-                            "word long, odds binary, n long").toPandas()
-    ids = top.word.to_numpy(np.int64).view(_U)
-    order = np.argsort(ids)
-    odds = np.frombuffer(b"".join(top.odds), "f4").reshape(-1, CONTEXTS)[order]
-    base = np.log10((top.n.to_numpy(float)[order] + 0.5) / (rounds[0].tokens + 0.5 * (words + 1)))
-    parts = materialize(texts.select("doc_id", "text").mapInArrow(_score_common(blocks, share((ids[order], odds, base))), PART),
-                        "common-scores")
-    rest = (counts.withColumn("data", F.lit(None).cast("binary"))
-            .unionByName(parts.filter("block is not null").select("block", "data"), allowMissingColumns=True)
-            .repartition("block").sortWithinPartitions("block", F.col("keys").isNull())
-            .mapInArrow(_score_blocks(model), "doc_id long, n_known long, base double, score double"))
-    sums = parts.filter("block is null").select("doc_id", "n_tokens", "n_known", "base", "score").unionByName(
-        rest.withColumn("n_tokens", F.lit(0).cast("long")))
-    return sums.groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-        F.lit(rounds[0].tokens).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"),
-        F.sum("score").alias("score"))
+    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"),
+                        F.coalesce(training, F.lit(False)).cast("long").alias("training"))
+    pairs = materialize(
+        texts.select("text", "training").mapInArrow(_count, "pair long, word long, before long, n long, seen long")
+        .groupBy("pair", "word", "before").agg(F.sum("n").alias("n"), F.sum("seen").alias("seen")), "word-pairs")
+    odds, tokens = pair_odds(pairs)
+    odds = materialize(odds, "pair-odds")
+    least = (odds.agg(F.sum("seen")).first()[0] or 0) / COMMON_PAIRS
+    table = odds.filter(F.col("seen") >= least).select("pair", "known", "base", "score").toArrow()
+    keys = table["pair"].to_numpy().view(_U)
+    order = np.argsort(keys)
+    common = spark.sparkContext.broadcast([keys[order], *(table[c].to_numpy()[order] for c in ("known", "base", "score"))])
+    parts = materialize(texts.select("doc_id", "text").mapInArrow(_score_common(common), PART), "common-scores")
+    rest = (parts.filter("pair is not null").select("doc_id", "pair")
+            .join(odds.filter(F.col("seen") < least).select("pair", "known", "base", "score"), "pair")
+            .select("doc_id", F.lit(0).cast("long").alias("n_tokens"), "known", "base", "score"))
+    return parts.filter("pair is null").drop("pair").unionByName(rest).groupBy("doc_id").agg(
+        F.sum("n_tokens").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(tokens).cast("long").alias("train_tokens"),
+        F.sum("base").alias("base_score"), F.sum("score").alias("score"))

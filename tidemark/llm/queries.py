@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, language_model, main_text, maxscore, packing, quality, sequence_files, similarity_join, toxicity
+from tidemark.llm import (
+    alignment, decontaminate, language_model, main_text, maxscore, packing, quality, sequence_files, similarity_join, toxicity,
+)
 from tidemark.sources.tables import read_table
 
 #: Toxicity score from which a text counts as toxic.
@@ -69,3 +71,8 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main text of every page."""
     texts = main_text.extract_main_text(read_table(spark, sf_dir, "pages"), keep_col="url")
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return alignment.align_tokens(read_table(spark, sf_dir, "documents"))

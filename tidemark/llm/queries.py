@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    alignment, decontaminate, language_model, main_text, maxscore, packing, quality, sequence_files, similarity_join, toxicity,
+    alignment, decontaminate, language_model, main_text, maxscore, packing, quality, repeated_text, sequence_files, similarity_join,
+    toxicity,
 )
 from tidemark.sources.tables import read_table
 
@@ -76,3 +77,9 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the tokens of two tokenizers line up in every document."""
     return alignment.align_tokens(read_table(spark, sf_dir, "documents"))
+
+
+def unrepeated_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without passages of 50 bytes that an earlier one holds."""
+    left = repeated_text.remove_repeated_text(read_table(spark, sf_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

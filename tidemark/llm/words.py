@@ -39,7 +39,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _U(31))
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the root and of its inverse modulo 2**64, for n places at least."""
     size = max(SLICE_BYTES, 1 << (n - 1).bit_length())
     if size not in _powers:
@@ -123,7 +123,7 @@ def word_hashes(texts: pa.Array, between: np.ndarray = WHITE_SPACE,
                 heads = np.flatnonzero((part & 0xC0) != 0x80)  # bytes that begin a UTF-8 character
                 limit = np.searchsorted(heads, starts) + letters
                 ends = np.minimum(ends, np.append(heads, len(part))[np.minimum(limit, len(heads))])
-            up, down = _power_tables(len(part))
+            up, down = power_tables(len(part))
             sums = np.zeros(len(part) + 1, _U)
             np.cumsum(_BYTE_CODE[part] * up[:len(part)], out=sums[1:])
             hashes.append(mix((sums[ends] - sums[starts]) * down[starts]))

@@ -38,8 +38,8 @@ RUN = 64
 HOT_SHARE, HOT_RUNS = 1 / 20_000, 100
 #: Runs a task holds before it hands them on, and runs in a bucket on average.
 FLUSH_RUNS, BUCKET_RUNS = 1_000_000, 500_000
-#: Bytes transformed at once.
-SHARD_BYTES = 1 << 20
+#: Bytes transformed at once, and the bits that hold a place among them.
+SHARD_BYTES, PLACE_BITS = 1 << 20, 21
 #: Stands after each run; no UTF-8 text has it.
 END = 0xFF
 
@@ -254,18 +254,24 @@ def _gather(length: int, plan):
 def transform(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sorted rotations of a text (their first positions) and its Burrows-Wheeler transform, by prefix doubling.
 
-    Equal rotations (of a periodic text) stay in text order.
+    Equal rotations (of a periodic text) stay in text order.  Places and
+    ranks take PLACE_BITS, so that whole sort keys fit in 64 bits.
     """
-    n, known = len(text), 4
-    rank = sum(np.roll(text, -k).astype(_U) << _U(8 * (3 - k)) for k in range(4))
+    n, known, place = len(text), 5, np.arange(len(text), dtype=_U)
+    if n >> PLACE_BITS:
+        raise ValueError("the text is too long to transform at once")
+    key = np.zeros(n, _U)
+    for k in range(known):
+        key = key << _U(8) | np.roll(text, -k)
     while True:
-        pair = rank << _U(32) | np.roll(rank, -known)
-        order = np.argsort(pair, kind="stable")
+        ordered = np.sort(key << _U(PLACE_BITS) | place)
+        order, key = ordered & _U((1 << PLACE_BITS) - 1), ordered >> _U(PLACE_BITS)
         rank = np.empty(n, _U)
-        rank[order] = np.cumsum(np.append(0, pair[order][1:] != pair[order][:-1]))
-        known *= 2
+        rank[order] = np.cumsum(np.append(False, key[1:] != key[:-1]))
         if rank[order[-1]] == n - 1 or known >= n:
-            return order, text[order - 1]
+            return order.astype(np.int64), text[order.astype(np.int64) - 1]
+        key = rank << _U(PLACE_BITS) | np.roll(rank, -known)
+        known *= 2
 
 
 def merge_transforms(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -273,22 +279,31 @@ def merge_transforms(transforms: list[np.ndarray], depth: int) -> tuple[np.ndarr
 
     Returns the merged order (places in the concatenated transforms) and
     flags that mark where a suffix differs from the one before it within
-    `depth` bytes.  Each round moves every suffix to its predecessor in the
-    text, which sorts by one more leading byte; nothing is compared again.
+    `depth` bytes.  Each round moves every suffix a few bytes back in its
+    text, which sorts by as many more leading bytes; nothing is compared
+    again.
     """
     size = np.cumsum([0, *map(len, transforms)])
     before = np.concatenate(transforms)
     back = np.empty(len(before), np.int32)  # place of each suffix's predecessor, within its own transform
     for part, low in zip(transforms, size):
         back[low + np.argsort(part, kind="stable")] = np.arange(low, low + len(part), dtype=np.int32)
-    order = np.arange(len(before), dtype=np.int32)
-    block = np.zeros(len(before), np.int32)
-    for _ in range(depth):
-        symbols = before[order]
-        by = np.argsort(symbols, kind="stable")
-        symbols, source, order = symbols[by], block[by], back[order[by]]
-        fresh = np.append(True, (symbols[1:] != symbols[:-1]) | (source[1:] != source[:-1]))
+    bits = len(before).bit_length()
+    place = np.arange(len(before), dtype=_U)
+    order, block, done, stride = np.arange(len(before), dtype=np.int32), np.zeros(len(before), np.int32), 0, 0
+    while done < depth:
+        if stride != min((64 - bits) // 8, depth - done):  # the bytes before each suffix, and the suffix they begin
+            stride = min((64 - bits) // 8, depth - done)
+            symbols, target = before.astype(_U), back
+            for k in range(1, stride):
+                symbols |= before[target].astype(_U) << _U(8 * k)
+                target = back[target]
+        ordered = np.sort(symbols[order] << _U(bits) | place)
+        by, leading = (ordered & _U((1 << bits) - 1)).astype(np.int64), ordered >> _U(bits)
+        source, order = block[by], target[order[by]]
+        fresh = np.append(True, (leading[1:] != leading[:-1]) | (source[1:] != source[:-1]))
         block = np.cumsum(fresh, dtype=np.int32)
+        done += stride
     return order, fresh
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.oracle import compare
 from tidemark.operators import models, regimes
 from tidemark.plans import forecast as fc
+from tidemark.plans.features import model_inputs, model_table
 from tidemark.plans import regimes as rg
 
 CASES = {
@@ -164,28 +165,28 @@ def test_ridge_from_sums_matches_direct_fit():
 
 def test_walk_forward_uses_only_earlier_rows(spark, small):
     out = fc.walk_forward(spark, small).toPandas()
-    assert len(out) > 0
-    rows = fc.feature_frame(spark, small).dropna(subset=fc.FEATURES).toPandas()
+    table = model_table(spark, small)
+    inputs = model_inputs(table)
+    assert any(c.startswith("macro_") for c in inputs) and any(c.startswith("trend_") for c in inputs)
+    rows = table.filter("ret is not null").toPandas()
     newest = rows.groupby("symbol")["ts"].max()
     scored = out.groupby("symbol")["ts"].max()
-    assert (scored == newest[scored.index]).all()
-    start = np.datetime64("2005-01-01")
-    sym = out["symbol"].iloc[0]
-    seg = int(out[out.symbol == sym]["segment"].iloc[0])
-    r = rows[rows.symbol == sym].copy()
-    days = (r["ts"].to_numpy().astype("datetime64[D]") - start).astype(int)
-    r["segment"] = np.maximum(np.floor(days / 252), -1).astype(int)
-    tr = r[(r.segment < seg) & r.future_return_1d.notna()]
-    x, y = tr[fc.FEATURES].to_numpy(float), tr["future_return_1d"].to_numpy(float)
-    z = (x - x.mean(0)) / np.where(x.std(0) > 0, x.std(0), 1)
-    coef = np.linalg.solve(z.T @ z + np.eye(len(fc.FEATURES)), z.T @ (y - y.mean()))
-    got = out[(out.symbol == sym) & (out.segment == seg)]
-    te = r[r.segment == seg].sort_values("ts")
-    zt = (te[fc.FEATURES].to_numpy(float) - x.mean(0)) / np.where(x.std(0) > 0, x.std(0), 1)
-    assert np.allclose(np.sort(got["prediction"].to_numpy()), np.sort(y.mean() + zt @ coef), rtol=1e-6)
-
-
-def test_grid_search_picks_lowest_cv_error(spark, small):
-    out = fc.grid_search(spark, small).toPandas()
+    assert len(out) and (scored == newest[scored.index]).all() and out[out.actual.isna()].ts.isin(newest).all()
+    days = (rows["ts"].to_numpy().astype("datetime64[D]") - np.datetime64("2005-01-01")).astype(int)
+    rows["segment"] = np.maximum(np.floor(days / 252), -1).astype(int)
+    for (symbol, segment), got in list(out.groupby(["symbol", "segment"]))[:5]:
+        own = rows[rows.symbol == symbol].sort_values("ts")
+        train, test = own[(own.segment < segment) & own.future_return_1d.notna()], own[own.segment == segment]
+        mean, sd = train[inputs].astype(float).mean(), train[inputs].astype(float).apply(lambda c: c.fillna(c.mean()).std(ddof=0))
+        keep = [c for c in inputs if sd[c] > 1e-9]
+        z, zt = (((d[keep].astype(float) - mean[keep]) / sd[keep]).fillna(0).to_numpy() for d in (train, test))
+        y = train["future_return_1d"].to_numpy(float)
+        coef = np.linalg.solve(z.T @ z + np.eye(len(keep)), z.T @ (y - y.mean()))
+        assert (got["n_train"] == len(train)).all()
+        assert np.allclose(got.sort_values("ts")["prediction"], y.mean() + zt @ coef, rtol=1e-5, atol=1e-8)
+
+
+def test_ridge_search_picks_lowest_cv_error(spark, small):
+    out = fc.ridge_search(spark, small).toPandas()
     assert len(out) > 0 and set(out["alpha"]) <= set(fc.ALPHAS)
     assert (out["cv_mse"] >= 0).all()

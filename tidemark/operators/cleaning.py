@@ -55,8 +55,13 @@ def fill_and_drop(rows: DataFrame, keys: Sequence[str] = SERIES_KEYS, order: str
 
 def clean_bars_bucketed(bars: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
     """Clean bars with the series time bucket still attached (for numbering rows next)."""
-    d = dedupe_deliveries(bars).withColumn(BUCKET, time_bucket("ts", "freq", chunk_rows))
-    return fill_and_drop(d)
+    return fill_and_drop(dedupe_deliveries(bars).withColumn(BUCKET, time_bucket("ts", "freq", chunk_rows)))
+
+
+def numbered_series(deliveries: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+    """Clean and number bars whose re-deliveries are resolved."""
+    filled = fill_and_drop(deliveries.withColumn(BUCKET, time_bucket("ts", "freq", chunk_rows)))
+    return number_rows(filled, SERIES_KEYS, "ts")
 
 
 def clean_bars(bars: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
@@ -79,7 +84,7 @@ def clean_series(bars: DataFrame, chunk_rows: int = DEFAULT_CHUNK_ROWS,
     """
     if freq is not None:
         bars = bars.filter(F.col("freq") == F.lit(freq))
-    return number_rows(clean_bars_bucketed(bars, chunk_rows), SERIES_KEYS, "ts")
+    return numbered_series(dedupe_deliveries(bars), chunk_rows)
 
 
 def medians(rows: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import PRICE_COLS, SERIES_KEYS, utc_timestamp
 from tidemark.operators import cleaning, indicators as ind
 from tidemark.operators.series import DEFAULT_CHUNK_ROWS, running_max
-from tidemark.session import scratch_path
+from tidemark.session import materialize, scratch_path
 from tidemark.sources.store import read_store
 from tidemark.sources.tables import Tables
 
@@ -68,6 +68,13 @@ def clean_series(spark: SparkSession, root: str, freq: str | None = None,
     return cleaning.clean_series(Tables(spark, root).bars, chunk_rows, freq)
 
 
+def stored_series(spark: SparkSession, root: str, freq: str = "1d") -> DataFrame:
+    """Numbered clean bars of one frequency, cleaned once and written for the steps that read them again and again."""
+    bars = Tables(spark, root).bars.filter(F.col("freq") == F.lit(freq))
+    deliveries = materialize(cleaning.dedupe_deliveries(bars), "deliveries")
+    return materialize(cleaning.numbered_series(deliveries), "series")
+
+
 # ---------------------------------------------------------------- clean bars
 
 CLEAN_BARS_SQL = _sql("SELECT symbol, freq, ts, open, high, low, close, volume FROM clean")

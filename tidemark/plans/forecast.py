@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import utc_timestamp
 from tidemark.operators import indicators as ind
-from tidemark.operators import models
-from tidemark.plans.bars import _sql, clean_series, lagged_return_cols, with_returns
+from tidemark.operators import gram, models
+from tidemark.plans.bars import _sql, lagged_return_cols, stored_series, with_returns
+from tidemark.plans.features import model_inputs, model_table
+from tidemark.session import materialize
 
 FEATURES = ["ret_lag_1", "ret_lag_3", "ret_lag_5", "vol_10", "rsi_14"]
 K = ["symbol"]
@@ -21,7 +23,7 @@ K = ["symbol"]
 
 def daily_numbered(spark: SparkSession, root: str) -> DataFrame:
     """Clean daily bars with their 0-based position per symbol (``row_no``)."""
-    return clean_series(spark, root, freq="1d")
+    return stored_series(spark, root)
 
 
 def target_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +46,7 @@ def feature_frame(spark: SparkSession, root: str) -> DataFrame:
         })
         return df.withColumn("future_return_1d_class", ind.up_class(F.col("future_return_1d")))
     rows = with_returns(daily_numbered(spark, root), back=14, fwd=1, more=more)
-    return rows.select("symbol", "ts", *FEATURES, "future_return_1d", "future_return_1d_class")
+    return materialize(rows.select("symbol", "ts", *FEATURES, "future_return_1d", "future_return_1d_class"), "features")
 
 
 def feature_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -260,66 +262,40 @@ def fit_logistic(spark: SparkSession, root: str, C: float = 1.0, min_train: int
 # ----------------------------------------------------------- walk forward
 
 SEGMENT_DAYS = 252
-WALK_SCHEMA = ("symbol string, segment long, means array<double>, stds array<double>, coef array<double>, "
-               "intercept double, n_train long")
 
 
-def _walk_fit(alpha: float, min_train: int):
-    import numpy as np
-    import pandas as pd
+def walk_forward_scores(table: DataFrame, inputs: list[str], target: str, start: str, step_days: int = SEGMENT_DAYS,
+                        alpha: float = 1.0, min_train: int = 50) -> DataFrame:
+    """Out-of-sample ridge forecasts: each segment's model has seen only the symbol's earlier segments.
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        for r in pdf.itertuples(index=False):
-            if r.n is None or r.n < min_train:
-                continue
-            m, sd, coef, b = models.ridge_from_sums(r.n, r.sy, r.sx, r.sxx, r.sxy, alpha)
-            if np.all(np.isfinite(coef)):
-                out.append((r.symbol, r.segment, m.tolist(), sd.tolist(), coef.tolist(), float(b), int(r.n)))
-        return pd.DataFrame(out, columns=["symbol", "segment", "means", "stds", "coef", "intercept", "n_train"])
-    return fit
-
-
-def walk_forward(spark: SparkSession, root: str, start: str = "2005-01-01 00:00:00", step_days: int = SEGMENT_DAYS,
-                 alpha: float = 1.0, min_train: int = 50) -> DataFrame:
-    """Retrain a ridge forecaster before each ``step_days`` segment on all earlier rows and score the segment.
-
-    Rows carry the segment their date falls in (segments of ``step_days``
-    calendar days from ``start``; earlier rows form segment -1, used only
-    for training).  Raw normal-equation sums per (symbol, segment) are
-    summed over all earlier segments with a window on that small table, so
-    each segment's model, with its own scaler, comes from aggregates without
-    copying rows.  Returns one out-of-sample prediction and signal per row with
-    every feature, also for the newest bar, whose outcome (``actual``) is null.
+    Segments are `step_days` calendar days long from `start`; earlier rows
+    only train.  Rows become one matrix of sums per symbol and segment, and a
+    symbol's sums are added up in time order, so no row is copied per model.
+    An input that a row lacks counts as its training mean.  Segments with
+    fewer than `min_train` earlier rows have no model and no scores.  Returns
+    (symbol, ts, segment, n_train, prediction, actual).
     """
-    rows = feature_frame(spark, root).dropna(subset=FEATURES)
-    t0 = utc_timestamp(start)
-    seg = F.greatest(F.floor(F.date_diff(F.col("ts"), t0) / F.lit(step_days)), F.lit(-1)).cast("long")
-    rows = rows.withColumn("segment", seg)
-    known = rows.filter(F.col("future_return_1d").isNotNull())
-    sums = models.raw_sums(known, ["symbol", "segment"], FEATURES, "future_return_1d")
-    sums = rows.select("symbol", "segment").distinct().join(sums, ["symbol", "segment"], "left")
-    from pyspark.sql import Window
-
-    before = Window.partitionBy("symbol").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
-    k = len(FEATURES)
-
-    def csum(c, size):
-        arr = F.collect_list(c).over(before)
-        return F.aggregate(arr, F.array_repeat(F.lit(0.0), size), lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
-
-    train = sums.select(
-        "symbol", "segment", F.sum("n").over(before).alias("n"), F.sum("sy").over(before).alias("sy"),
-        csum(F.col("sx"), k).alias("sx"), csum(F.col("sxx"), k * k).alias("sxx"), csum(F.col("sxy"), k).alias("sxy"))
-    fitted = train.filter(F.col("segment") >= 0).groupBy("symbol").applyInPandas(_walk_fit(alpha, min_train),
-                                                                                   WALK_SCHEMA)
-    scored = rows.filter(F.col("segment") >= 0).join(fitted, ["symbol", "segment"])
-    z = [(F.col(c) - F.element_at("means", i + 1)) / F.element_at("stds", i + 1) for i, c in enumerate(FEATURES)]
-    pred = F.col("intercept") + F.aggregate(F.zip_with("coef", F.array(*z), lambda a, b: a * b), F.lit(0.0),
-                                            lambda acc, v: acc + v)
-    return scored.select("symbol", "ts", "segment", "n_train", pred.alias("prediction"),
-                         F.when(pred > 0, F.lit(1)).otherwise(F.lit(0)).alias("signal"),
-                         F.col("future_return_1d").alias("actual"))
+    segment = F.greatest(F.floor(F.date_diff("ts", utc_timestamp(start)) / step_days), F.lit(-1)).cast("long")
+    rows = materialize(table.select("symbol", "ts", segment.alias("segment"), F.col(target).alias("actual"),
+                                    F.array(*[F.col(f"`{c}`").cast("double") for c in inputs]).alias("x")), "segments")
+    fitted = gram.walk_forward_ridge(gram.segment_sums(rows), len(inputs), alpha, min_train)
+    scored = rows.filter("segment >= 0").join(fitted, ["symbol", "segment"])
+    apart = F.zip_with("x", "means", lambda x, m: x - m)
+    terms = F.zip_with(apart, "weights", lambda d, w: F.coalesce(d * w, F.lit(0.0)))
+    return scored.select("symbol", "ts", "segment", "n_train",
+                         F.aggregate(terms, F.col("intercept"), lambda total, t: total + t).alias("prediction"), "actual")
+
+
+def walk_forward(spark: SparkSession, root: str, start: str = "2005-01-01 00:00:00") -> DataFrame:
+    """Retrained forecasts of next-day returns from all indicators, macro values and search trends, with signals.
+
+    One row per daily bar from the first segment with a model on, also for
+    the newest bar, whose outcome (``actual``) is still null.
+    """
+    table = model_table(spark, root).filter("ret is not null")
+    scored = walk_forward_scores(table, model_inputs(table), "future_return_1d", start)
+    return scored.select("symbol", "ts", "segment", "n_train", "prediction",
+                         (F.col("prediction") > 0).cast("int").alias("signal"), "actual")
 
 
 # ------------------------------------------------------------ grid search
@@ -328,7 +304,7 @@ ALPHAS = [0.01, 0.1, 1.0, 10.0]
 GRID_SCHEMA = "symbol string, alpha double, fold int, train_mse double, val_mse double"
 
 
-def grid_search(spark: SparkSession, root: str, alphas=ALPHAS, k: int = 5) -> DataFrame:
+def ridge_search(spark: SparkSession, root: str, alphas=ALPHAS, k: int = 5) -> DataFrame:
     """Walk-forward cross-validated ridge penalty per symbol, refit on all training rows, scored on holdout.
 
     Folds come from the training rows (k validation blocks, each trained on

@@ -53,3 +53,16 @@ def test_one_failing_forecaster_does_not_stop_the_others(spark, tmp_path, monkey
     rows = spark.range(40).selectExpr(*[f"cast(pmod(id * {i + 3}, 7) as double) as {c}" for i, c in enumerate(learners.FEATURES)],
                                       "id / 40 as future_return_1d", "1 as future_return_1d_class")
     assert list(learners.save_forecasters(rows, str(tmp_path))) == [("ridge", learners.RETURN)]
+
+
+def test_margins_become_rising_probabilities(spark, tmp_path):
+    """Made-up rows of two symbols whose label follows one input, with every fifth label swapped."""
+    r = np.random.default_rng(2)
+    x = r.normal(size=(3000, 2))
+    rows = spark.createDataFrame(
+        [("AB"[i % 2], i, i, "test" if i >= 2000 else "train", int((a > 0) != (i % 5 == 0)), [float(a), float(b)])
+         for i, (a, b) in enumerate(x)], "symbol string, ts long, row_no long, role string, label int, x array<double>")
+    out = learners.svm_probabilities(rows, str(tmp_path / "model")).toPandas().sort_values("margin")
+    assert len(out) == 1000 and out.prob_up.is_monotonic_increasing and out.prob_up.between(0, 1).all()
+    loss = -np.log(np.where(out.label == 1, out.prob_up, 1 - out.prob_up)).mean()
+    assert loss < 0.6 and abs(out.prob_up.mean() - out.label.mean()) < 0.05

@@ -16,6 +16,7 @@ CASES = {
     "rebase_benchmark": (perf.rebase_benchmark, perf.REBASE_BENCHMARK_SQL, ["run_id", "ts"]),
     "relative_performance": (perf.relative_performance, perf.RELATIVE_PERFORMANCE_SQL, ["run_id"]),
     "cost_attribution": (perf.cost_attribution, perf.COST_ATTRIBUTION_SQL, ["run_id"]),
+    "holding_contributions": (perf.holding_contributions, perf.HOLDING_CONTRIBUTIONS_SQL, ["run_id", "symbol"]),
     "signal_positions": (perf.signal_positions, perf.SIGNAL_POSITIONS_SQL, ["run_id", "ts"]),
     "allocation_stats": (perf.allocation_stats, perf.ALLOCATION_STATS_SQL, ["run_id"]),
 }
@@ -48,3 +49,10 @@ def test_signal_positions_example(spark):
 def test_costs_never_raise_cagr(spark, small):
     out = perf.cost_attribution(spark, small).collect()
     assert all(r.cagr_gap is None or r.cagr_gap >= -1e-12 for r in out)
+
+
+def test_contributions_sum_to_the_gain(spark, small):
+    parts = perf.holding_contributions(spark, small).groupBy("run_id").agg(F.sum("contribution").alias("total"))
+    ends = perf.external_curve(spark, small).groupBy("run_id").agg((F.max_by("value", "ts") - F.first("capital")).alias("gain"))
+    rows = parts.join(ends, "run_id").collect()
+    assert rows and all(r.total == pytest.approx(r.gain, rel=1e-6) for r in rows)

@@ -1,6 +1,11 @@
 """Physical plan checks: no row-at-a-time Python, no window without a partition key, pruned scans."""
 
+import re
+
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameWriter
 
 from tidemark.plans import bars, features, forecast, regimes, tables
 
@@ -9,6 +14,12 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _ordered_in_one_task(plan: str) -> bool:
+    """Whether a sort or window takes all rows at once; a total from partial aggregates may."""
+    lines = plan.splitlines()
+    return any("Exchange SinglePartition" in line and re.search(r"\b(Sort|Window)\b", above) for above, line in zip(lines, lines[1:]))
+
+
 @pytest.mark.parametrize("fn", [bars.bar_returns, bars.ema_macd, bars.rolling_risk_report, bars.trend_channel,
                                 bars.regime_features, tables.macro_asof, tables.enrich_exact_date,
                                 forecast.roc_auc, forecast.regression_metrics, regimes.decode_regimes,
@@ -16,7 +27,22 @@ def _plan(df) -> str:
 def test_no_row_udfs_and_no_single_partition(spark, small, fn):
     plan = _plan(fn(spark, small))
     assert "BatchEvalPython" not in plan
-    assert "SinglePartition" not in plan
+    assert not _ordered_in_one_task(plan)
+
+
+def test_window_without_key_is_noticed(spark):
+    rows = spark.range(5).withColumn("n", F.row_number().over(Window.orderBy("id")))
+    assert _ordered_in_one_task(_plan(rows))
+    assert not _ordered_in_one_task(_plan(spark.range(5).groupBy().count()))
+
+
+@pytest.mark.parametrize("fn", [forecast.fit_ridge, forecast.predict_latest, forecast.ridge_search, forecast.walk_forward,
+                                features.model_table])
+def test_raw_bars_are_read_at_most_twice(spark, small, fn, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: (plans.append(_plan(self._df)), write(self, *a, **k))[1])
+    plans.append(_plan(fn(spark, small)))
+    assert sum("FileScan parquet" in line and "/bars.parquet" in line for plan in plans for line in plan.splitlines()) <= 2
 
 
 def test_range_read_pushes_filters_and_prunes_columns(spark, small):

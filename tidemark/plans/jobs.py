@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import PERIODS_PER_YEAR
 from tidemark.operators import panel, pnl
-from tidemark.plans import allocation, portfolio
+from tidemark.plans import allocation, features, forecast, model_search, portfolio
 from tidemark.plans.bars import _sql
 from tidemark.plans.performance import SIGNAL_CTE, signal_capital
 from tidemark.plans.portfolio import daily_clean
-from tidemark.session import scratch_path
+from tidemark.session import materialize, scratch_path
+from tidemark.sources.series_files import files_without_data, read_series_files
 from tidemark.sources.tables import Tables
 
 
@@ -196,18 +197,53 @@ def strategy_backtest_job(spark: SparkSession, root: str, out: str | None = None
 
 # --------------------------------------------------------- training job
 
-def forecast_training_job(spark: SparkSession, root: str, out: str | None = None, run_id: str = "train") -> DataFrame:
-    """Features, a cross-validated ridge penalty per symbol, refit, stored models and score reports.
+def forecast_training_job(spark: SparkSession, root: str, out: str | None = None, folds: int = 3) -> DataFrame:
+    """Build every model input, search families and settings per target, refit and store the best, report scores.
 
-    Writes ``features``, ``search`` (best penalty, fold and holdout errors
-    per symbol) and the model store (``models``, keyed by run id); returns
-    the search report.
+    Writes ``features`` (the model table), ``inputs`` (what each of its
+    columns is to each symbol), ``fold_scores``, ``models`` (one folder per
+    family and target) and ``report``, which is returned.
     """
-    from tidemark.plans import forecast
-    from tidemark.plans.features import build_features
-
     base = out or scratch_path(spark, "forecast_training")
-    _write(build_features(spark, root), base, "features")
-    search = _write(forecast.grid_search(spark, root), base, "search")
-    forecast.save_models(search, os.path.join(base, "models"), run_id)
-    return search.select("symbol", "alpha", "cv_mse", "cv_train_mse", "n_train", "n_test", "test_mse")
+    table = _write(features.model_table(spark, root), base, "features")
+    _write(features.choose_features(table), base, "inputs")
+    return _write(model_search.search_models(table.filter("ret is not null"), base, folds=folds), base, "report")
+
+
+# ---------------------------------------------------- forecast strategy
+
+def forecast_strategy_job(spark: SparkSession, root: str, out: str | None = None, capital: float = 10_000.0) -> DataFrame:
+    """Trade every symbol on its walk-forward signals, and compare the result with holding it.
+
+    A signal of 1 goes all in at that day's close and 0 all out, without
+    costs.  Writes ``positions`` (daily values, weights and signals per
+    symbol) and ``report``, which has one row per symbol and is returned.
+    """
+    base = out or scratch_path(spark, "forecast_strategy")
+    signals = forecast.walk_forward(spark, root).select(F.col("symbol").alias("run_id"), "symbol", "ts", "signal")
+    scored = materialize(pnl.signal_rows(signals, daily_clean(spark, root)), "scored")
+    funds = scored.select("run_id", F.lit(capital).alias("capital")).distinct()
+    positions = _write(pnl.signal_positions(scored, funds).join(scored.select("run_id", "ts", "signal"), ["run_id", "ts"]),
+                       base, "positions")
+    rf = F.lit(0.0)
+    own = pnl.curve_summary(positions, "value", rf)
+    held = pnl.curve_summary(positions, "buy_hold", rf).select(
+        "run_id", F.col("cagr").alias("bh_cagr"), F.col("sharpe").alias("bh_sharpe"))
+    against = pnl.relative_summary(positions.select("run_id", "ts", "value", F.col("buy_hold").alias("benchmark_value"), rf.alias("rf")))
+    report = (pnl.allocation_stats(scored).select("run_id", "n_days", "days_long", "position_changes")
+              .join(own, "run_id").join(held, "run_id").join(against, "run_id"))
+    return _write(report.select(F.col("run_id").alias("symbol"), "n_days", "days_long", "position_changes", "cagr", "vol",
+                                "sharpe", "sortino", "max_dd", "calmar", "hit_rate", "bh_cagr", "bh_sharpe", "excess",
+                                "beta", "tracking_error"), base, "report")
+
+
+# ------------------------------------------------------------ series files
+
+def ingest_series(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+    """Load macro and search-trend files of any layout as one table.
+
+    Writes ``series`` (which is returned) and ``files_without_data``.
+    """
+    base = out or scratch_path(spark, "ingest_series")
+    _write(files_without_data(spark, path), base, "files_without_data")
+    return _write(read_series_files(spark, path), base, "series")

@@ -15,6 +15,7 @@ from tidemark.functions.columns import norm_symbol
 from tidemark.operators import pnl
 from tidemark.plans.bars import _sql
 from tidemark.plans.portfolio import PANEL_CTE, daily_clean, portfolio_panel
+from tidemark.session import materialize
 from tidemark.sources.tables import Tables
 
 # ------------------------------------------------------------ rebalancing
@@ -106,14 +107,17 @@ def _psql(body: str) -> str:
     return _sql(PNL_CTE + "\n" + body.strip())
 
 
+def external_holdings(spark: SparkSession, root: str) -> DataFrame:
+    """Weight and return of every holding of the external-weights runs on each of their days."""
+    daily = daily_clean(spark, root)
+    weights = pnl.normalize_weights(Tables(spark, root).target_weights)
+    return pnl.held_weights(weights, pnl.run_calendar(weights, daily), daily)
+
+
 def external_pnl(spark: SparkSession, root: str) -> DataFrame:
     """Daily gross return, turnover, cost and net return of every external-weights run."""
     t = Tables(spark, root)
-    daily = daily_clean(spark, root)
-    weights = pnl.normalize_weights(t.target_weights)
-    cal = pnl.run_calendar(weights, daily)
-    held = pnl.held_weights(weights, cal, daily)
-    return pnl.daily_pnl(held, t.runs, t.portfolios)
+    return pnl.daily_pnl(external_holdings(spark, root), t.runs, t.portfolios)
 
 
 def external_curve(spark: SparkSession, root: str) -> DataFrame:
@@ -153,7 +157,7 @@ _SUMMARY = """
   SELECT run_id,
     CASE WHEN date_diff('day', min(ts), max(ts)) > 0
          THEN pow(arg_max(v, ts) / arg_min(v, ts), 365.25 / date_diff('day', min(ts), max(ts))) - 1 END AS cagr,
-    CASE WHEN stddev_samp(r) <> 0 THEN stddev_samp(r) * sqrt(252) END AS vol,
+    stddev_samp(r) * sqrt(252) AS vol,
     CASE WHEN stddev_samp(r) <> 0 THEN (avg(r) - any_value(rf) / 252) / stddev_samp(r) * sqrt(252) END AS sharpe,
     CASE WHEN stddev_samp(r) FILTER (WHERE r < 0) <> 0
          THEN (avg(r) - any_value(rf) / 252) / (stddev_samp(r) FILTER (WHERE r < 0) * sqrt(252)) END AS sortino,
@@ -228,28 +232,8 @@ def relative_performance(spark: SparkSession, root: str) -> DataFrame:
     """Each external run against its benchmark: benchmark CAGR, volatility, Sharpe, beta, tracking error, excess."""
     curve = external_curve(spark, root)
     rb = pnl.rebase_benchmark(curve, bench_of_runs(spark, root), daily_clean(spark, root))
-    w = Window.partitionBy("run_id").orderBy("ts")
-    j = curve.select("run_id", "ts", "value", "rf").join(rb.select("run_id", "ts", "benchmark_value"), ["run_id", "ts"])
-    j = j.withColumns({
-        "r": F.try_divide(F.col("value"), F.lag("value").over(w)) - F.lit(1.0),
-        "b": F.try_divide(F.col("benchmark_value"), F.lag("benchmark_value").over(w)) - F.lit(1.0),
-    })
-    both = F.col("r").isNotNull() & F.col("b").isNotNull()
-    bb, rr = F.when(both, F.col("b")), F.when(both, F.col("r"))
-    g = j.groupBy("run_id").agg(
-        F.date_diff(F.max("ts"), F.min("ts")).alias("_days"),
-        F.min_by("value", "ts").alias("_v0"), F.max_by("value", "ts").alias("_v1"),
-        F.min_by("benchmark_value", "ts").alias("_b0"), F.max_by("benchmark_value", "ts").alias("_b1"),
-        F.first("rf").alias("_rf"), F.stddev_samp(bb).alias("_sdb"), F.avg(bb).alias("_mb"),
-        F.covar_samp(rr, bb).alias("_c"), F.var_pop(bb).alias("_vb"), F.stddev_pop(rr - bb).alias("_te"))
-    cg = pnl.cagr(F.col("_v0"), F.col("_v1"), F.col("_days"))
-    bcg = pnl.cagr(F.col("_b0"), F.col("_b1"), F.col("_days"))
-    sdb = F.when(F.col("_sdb") != 0, F.col("_sdb"))
-    return g.select(
-        "run_id", bcg.alias("bench_cagr"), (sdb * F.lit(pnl.ROOT_N)).alias("bench_vol"),
-        ((F.col("_mb") - F.col("_rf") / F.lit(float(pnl.N))) / sdb * F.lit(pnl.ROOT_N)).alias("bench_sharpe"),
-        F.when(F.col("_vb") != 0, F.col("_c") / F.col("_vb")).alias("beta"),
-        (F.col("_te") * F.lit(pnl.ROOT_N)).alias("tracking_error"), (cg - bcg).alias("excess"))
+    return pnl.relative_summary(
+        curve.select("run_id", "ts", "value", "rf").join(rb.select("run_id", "ts", "benchmark_value"), ["run_id", "ts"]))
 
 
 COST_ATTRIBUTION_SQL = _psql(
@@ -280,6 +264,28 @@ def cost_attribution(spark: SparkSession, root: str) -> DataFrame:
                     (gross - net).alias("cagr_gap"))
 
 
+HOLDING_CONTRIBUTIONS_SQL = _psql("""
+, day AS (
+  SELECT c.run_id, c.ts, fee + slippage AS rate, coalesce(lag(value) OVER (PARTITION BY c.run_id ORDER BY c.ts), capital) AS v,
+    gross_return - s.held AS interest
+  FROM curve c JOIN (SELECT run_id, ts, sum(coalesce(wp, 0) * r) AS held FROM g3 GROUP BY ALL) s USING (run_id, ts)
+), h AS (
+  SELECT run_id, symbol, w, v * CASE WHEN symbol = 'CASH' THEN interest ELSE coalesce(wp, 0) * r END AS gain,
+    CASE WHEN symbol = 'CASH' THEN 0 ELSE v * abs(w - coalesce(wp, 0)) * rate END AS cost
+  FROM g3 JOIN day USING (run_id, ts)
+)
+SELECT run_id, symbol, sum(gain) AS gain, sum(cost) AS cost, sum(gain - cost) AS contribution, avg(w) AS mean_weight,
+  count(*) FILTER (WHERE w <> 0) AS days_held FROM h GROUP BY ALL
+""")
+
+
+def holding_contributions(spark: SparkSession, root: str) -> DataFrame:
+    """What each holding of the external runs earned in money and what trading it cost."""
+    t = Tables(spark, root)
+    held = materialize(external_holdings(spark, root), "holdings")
+    return pnl.holding_contributions(held, pnl.equity_curve(pnl.daily_pnl(held, t.runs, t.portfolios)))
+
+
 # -------------------------------------------------------------- signals
 
 SIGNAL_CTE = """

@@ -125,27 +125,42 @@ def rolling_zscore(r: str, w: WindowSpec, n: int) -> Column:
     return safe_div(F.col(r) - rolling(F.avg, r, w, n), nonzero(rolling(F.stddev_samp, r, w, n)))
 
 
-def wealth_drawdown(r: str, w: WindowSpec, n: int) -> Column:
-    """Worst drawdown of the running product of (1 + r) restarted in each n-row frame.
+def _then(a: Column, b: Column) -> Column:
+    """Summary of rows after those of another summary; null if either is.
 
-    The first peak is 1 + the frame's first return.  Folded over the
-    frame's returns with a (wealth, peak, worst) state.
+    A summary has the growth over its rows, the highest and lowest wealth on
+    the way and the worst drawdown, wealth being 1 before the first row.
     """
-    f = frame(w, n)
-    xs = F.collect_list(F.col(r)).over(f)
-    init = F.struct(F.lit(1.0).alias("w"), F.lit(None).cast("double").alias("p"), F.lit(0.0).alias("d"))
-
-    def step(s, x):
-        wv = s["w"] * (F.lit(1.0) + x)
-        pv = F.greatest(s["p"], wv)
-        return F.struct(wv.alias("w"), pv.alias("p"), F.least(s["d"], wv / pv - F.lit(1.0)).alias("d"))
+    growth = a["growth"]
+    return F.when(a.isNotNull() & b.isNotNull(), F.struct(
+        (growth * b["growth"]).alias("growth"), F.greatest(a["high"], growth * b["high"]).alias("high"),
+        F.least(a["low"], growth * b["low"]).alias("low"),
+        F.least(a["worst"], b["worst"], growth * b["low"] / a["high"] - F.lit(1.0)).alias("worst")))
 
-    folded = F.aggregate(xs, init, step)
-    return F.when(F.count(F.col(r)).over(f) == F.lit(n), folded["d"])
 
+def with_wealth_drawdown(df: DataFrame, r: str, w: WindowSpec, n: int, out: str) -> DataFrame:
+    """Add the worst drawdown of the running product of (1 + r) restarted in each n-row frame.
 
-def rolling_risk(r: str, w: WindowSpec, n: int, rf: float, periods: int = PERIODS_PER_YEAR) -> dict[str, Column]:
-    """Annualized volatility, Sharpe, Sortino and max drawdown over n-row frames."""
+    The first peak is 1 + the frame's first return.  Null unless all n
+    returns are there.  Summaries of 1, 2, 4, ... rows are joined, so the work
+    per row grows with the logarithm of n.
+    """
+    step = F.lit(1.0) + F.col(r)
+    one = F.when(F.col(r).isNotNull(), F.struct(step.alias("growth"), step.alias("high"), step.alias("low"), F.lit(0.0).alias("worst")))
+    df, size, covered = df.withColumn("_block", one), 1, 0
+    while size <= n:
+        joined = {}
+        if n & size:  # the rows before those covered so far
+            joined["_frame"] = _then(F.lag("_block", covered).over(w), F.col("_frame")) if covered else F.col("_block")
+            covered += size
+        if 2 * size <= n:
+            joined["_block"] = _then(F.lag("_block", size).over(w), F.col("_block"))
+        df, size = df.withColumns(joined), 2 * size
+    return df.withColumn(out, F.col("_frame.worst")).drop("_block", "_frame")
+
+
+def with_rolling_risk(df: DataFrame, r: str, w: WindowSpec, n: int, rf: float, periods: int = PERIODS_PER_YEAR) -> DataFrame:
+    """Add annualized volatility, Sharpe, Sortino and max drawdown over n-row frames."""
     f = frame(w, n)
     full = F.count(F.col(r)).over(f) == F.lit(n)
     mean = F.avg(r).over(f)
@@ -155,12 +170,11 @@ def rolling_risk(r: str, w: WindowSpec, n: int, rf: float, periods: int = PERIOD
     neg_sd = nonzero(F.stddev_samp(neg).over(f))
     root = F.lit(math.sqrt(periods))
     excess = mean - F.lit(rf / periods)
-    return {
+    return with_wealth_drawdown(df, r, w, n, "max_dd").withColumns({
         "vol": F.when(full, sd * root),
         "sharpe": F.when(full, safe_div(excess, sd) * root),
         "sortino": F.when(full & (neg_n >= 2), safe_div(excess, neg_sd * root)),
-        "max_dd": wealth_drawdown(r, w, n),
-    }
+    })
 
 
 def forward_return(c: str, w: WindowSpec, h: int) -> Column:

@@ -288,7 +288,7 @@ SELECT symbol, ts, NULL, NULL, NULL, NULL FROM _w WHERE n <> 63
 def rolling_risk_report(spark: SparkSession, root: str, rf: float = 0.04, n: int = 63) -> DataFrame:
     """63-row rolling annualized volatility, Sharpe, Sortino and max drawdown of daily returns."""
     rows = with_returns(clean_series(spark, root, freq="1d"), back=n,
-                        more=lambda df, w: df.withColumns(ind.rolling_risk("ret", w, n, rf)))
+                        more=lambda df, w: ind.with_rolling_risk(df, "ret", w, n, rf))
     return rows.select("symbol", "ts", "vol", "sharpe", "sortino", "max_dd")
 
 

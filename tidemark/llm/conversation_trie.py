@@ -39,23 +39,27 @@ def _prefixes(turns: DataFrame, order_by: list[str]) -> DataFrame:
 
 def _list_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Digest of each sequence's member list; its parts arrive in order, so only one is held at a time."""
-    current, digest = None, None
+    current, digest, done = None, None, []
 
-    def done():
-        return pa.RecordBatch.from_pydict(dict(zip([*NODE, "ends_sha256"], [[x] for x in (*current, digest.hexdigest())])),
-                                          pa.schema([("depth", pa.int32()), ("a", pa.int64()), ("b", pa.int64()),
-                                                     ("ends_sha256", pa.string())]))
+    def rows():
+        columns = zip(*done)
+        types = (pa.int32(), pa.int64(), pa.int64(), pa.string())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [*NODE, "ends_sha256"])
 
     for batch in batches:
         for *node, part in zip(*[batch.column(i).to_pylist() for i in (0, 1, 2, 4)]):
-            if node != current:
-                if current:
-                    yield done()
-                current, digest = node, hashlib.sha256(part.encode())
-            else:
+            if node == current:
                 digest.update(b"," + part.encode())
+                continue
+            if current:
+                done.append((*current, digest.hexdigest()))
+            current, digest = node, hashlib.sha256(part.encode())
+        if done:
+            yield rows()
+            done = []
     if current:
-        yield done()
+        done.append((*current, digest.hexdigest()))
+        yield rows()
 
 
 def _end_digests(whole: DataFrame) -> DataFrame:

@@ -188,20 +188,19 @@ def maximal_segments(places: np.ndarray, scores: np.ndarray, other: float) -> li
 
 def text_score(model: WordOdds, words: np.ndarray, stems: np.ndarray) -> tuple[float, list[dict]]:
     """Score of one text, given its words and their stems, and its significant passages."""
-    if not len(model.words):
+    if not len(model.words) or not len(words):
         return 0.0, []
     at = np.searchsorted(model.words, [words, stems])
     at[at == len(model.words)] = 0
     own, shared = model.words[at] == [words, stems]
     places = np.flatnonzero(own | shared)
     scores = model.odds[np.where(own, *at)[places]]
-    evidence, found = [], []
+    chance, best, found = math.log(max(1.0, model.rate * len(words))), model.other, []
     for start, end, total in maximal_segments(places, scores, model.other):
-        strength = model.decay * total - math.log(max(1.0, model.rate * len(words)))
-        if math.exp(-strength) <= SIGNIFICANT:
-            evidence.append(strength)
+        best = max(best, total)
+        if math.exp(chance - model.decay * total) <= SIGNIFICANT:
             found.append({"start": start, "end": end + 1, "score": total})
-    return model.prior / (model.prior + (1 - model.prior) * math.exp(-max(evidence))) if evidence else 0.0, found
+    return model.prior / (model.prior + (1 - model.prior) * math.exp(min(700.0, chance - model.decay * best))), found
 
 
 def _score(model):
@@ -225,8 +224,8 @@ def toxic_passages(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS,
     `labels` marks some documents as toxic (1) or not (0); at most `fit_rows`
     of them are used for fitting.  Returns (doc_id, score, passages): score
     weighs the share of toxic texts against the passages as toxic as the worst
-    one found that chance puts into a clean text of this length; it is 0 if
-    none is significant, as in null and empty texts.  Passages hold first
+    one of this text, significant or not, that chance puts into a clean text
+    of its length; null and empty texts score 0.  Passages hold first
     word, end word and summed log-odds, words being runs of letters, digits
     and non-ASCII characters.
     """

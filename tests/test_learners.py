@@ -30,9 +30,11 @@ def test_fourier_features_approximate_rbf(spark):
     assert abs(approx - np.exp(-0.5 * ((x[0] - x[1]) ** 2).sum())) < 0.08
 
 
-def test_training_job(spark, small):
-    out = jobs.forecast_training_job(spark, small).toPandas()
-    assert len(out) > 0 and out["symbol"].is_unique
+def test_training_job(spark, small, tmp_path):
+    out = jobs.forecast_training_job(spark, small, str(tmp_path), folds=1).toPandas()
+    assert len(out) and not out.duplicated(["family", "target"]).any() and out.groupby("target").best.sum().ge(1).all()
+    rows = {name: spark.read.parquet(str(tmp_path / name)).count() for name in ("features", "inputs", "fold_scores", "report")}
+    assert min(rows.values()) > 0 and rows["report"] == len(out)
 
 
 def test_stored_forecasters_score_as_before(spark, small, tmp_path):

@@ -11,10 +11,13 @@ postings and partners is least.  The global order puts frequent shingles
 last, which keeps common passages out of the prefixes.
 
 Links are only needed up to connectivity: members of a shared list are first
-compared with the list's leader, connected sets are merged, and pairs are
-then formed only between sets that are still apart.  So a large group of
-near copies costs comparisons in proportion to its size, and no link between
-groups is lost.
+compared with the list's leader, the set whose shingles are most widespread,
+and connected sets are merged.  Pairs are then formed only between sets that
+are still apart and whose places in the list allow the threshold: what stands
+before the first shared shingle is not shared.  An altered copy that misses
+the leader has many shingles of its own, which stand first, so it is ruled
+out here.  So a large group of near copies costs comparisons in proportion to
+its size, and no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -166,66 +169,86 @@ def _prefix(shingles: np.ndarray, size: int, order: Order) -> tuple[np.ndarray,
     return np.concatenate([rare, common]), np.arange(len(rare) + len(common)) >= len(rare)
 
 
-def _describe(width: int):
-    """Rows (doc_id, size, set_id, bitmap), one per document; an empty set has no id and no bitmap."""
+def _centrality(shingles: np.ndarray, order: Order) -> float:
+    """Average number of documents that share a shingle of the set, as far as counted.
+
+    Of a text and its altered copies, the text itself ranks first: its copies
+    hold shingles that no other set has.
+    """
+    if not len(order.shingles):
+        return 0.0
+    at = np.minimum(np.searchsorted(order.shingles, shingles), len(order.shingles) - 1)
+    return float(order.counts[at][order.shingles[at] == shingles].sum() / len(shingles))
+
+
+def _describe(width: int, order_value):
+    """Rows (doc_id, size, set_id, bitmap, centrality), one per document; an empty set has no id and no bitmap."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        order = order_value.value
         for batch in text_slices(batches, 1):
             n = batch.num_rows
-            size, ids, empty = np.zeros(n, np.int64), np.zeros(n, np.int64), np.ones(n, bool)
+            size, ids, empty, central = np.zeros(n, np.int64), np.zeros(n, np.int64), np.ones(n, bool), np.zeros(n)
             bitmaps = [None] * n
             for row, shingles in _sets(batch, width):
                 size[row], ids[row], empty[row] = len(shingles), _set_id(shingles), False
                 bitmaps[row] = _bitmap(shingles)
+                central[row] = _centrality(shingles, order)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(size), pa.array(ids, mask=empty), pa.array(bitmaps, pa.list_(pa.int64()))],
-                ["doc_id", "size", "set_id", "bitmap"])
+                [batch.column(0), pa.array(size), pa.array(ids, mask=empty), pa.array(bitmaps, pa.list_(pa.int64())),
+                 pa.array(central)], ["doc_id", "size", "set_id", "bitmap", "centrality"])
 
     return describe
 
 
 def _post(width: int, percent: int, order_value):
-    """Postings (key, set) of all prefixes, packed in blocks by sieve bucket."""
+    """Postings (key, set, skipped) of all prefixes, packed in blocks by sieve bucket.
+
+    `skipped` counts the set's shingles that stand before the key in the
+    global order, as far as 16 bits go.  If the key is the first that two
+    sets share, neither shares the ones it skipped.
+    """
 
     def pack(posts):
-        keys, sets, known = (np.concatenate(x) for x in zip(*posts))
+        keys, sets, skipped, known = (np.concatenate(x) for x in zip(*posts))
         order = order_value.value
         bucket = np.where(known, sets.view(np.uint64) % np.uint64(order.buckets),
                           keys % np.uint64(order.buckets)).astype(np.int64) * 2 + known
         by = np.argsort(bucket, kind="stable")
-        keys, sets, bucket = keys[by], sets[by], bucket[by]
+        keys, sets, skipped, bucket = keys[by], sets[by], skipped[by], bucket[by]
         edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
-        blocks = [keys[a:b].tobytes() + sets[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+        blocks = [keys[a:b].tobytes() + sets[a:b].tobytes() + skipped[a:b].tobytes() for a, b in zip(edges, edges[1:])]
         return pa.RecordBatch.from_arrays([pa.array(bucket[edges[:-1]]), pa.array(blocks, pa.binary())],
                                           ["bucket", "block"])
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order, posts, held = order_value.value, [], 0
+        order, posts, held, seen = order_value.value, [], 0, set()
         for batch in text_slices(batches, 1):
-            seen = set()
             for _, shingles in _sets(batch, width):
                 s, set_id = len(shingles), _set_id(shingles)
                 if set_id in seen:  # a copy's postings are there already
                     continue
                 seen.add(set_id)
-                keys, known = [], []
+                keys, skipped, known = [], [], []
                 if 1 < s <= order.light_size:
                     part, often = _prefix(shingles, s - least_overlap(s, percent) + 2, order)
                     a, b = np.triu_indices(len(part), 1)
                     low, high = np.minimum(part[a], part[b]), np.maximum(part[a], part[b])
                     keys.append(mix(low * _SALT + high))
+                    skipped.append(b - 1)
                     known.append(np.zeros(len(a), bool))
                 if s >= least_overlap(order.light_size + 1, percent):
                     part, often = _prefix(shingles, s - least_overlap(s, percent) + 1, order)
                     keys.append(part)
+                    skipped.append(np.arange(len(part)))
                     known.append(often)
                 if keys:
-                    keys, known = np.concatenate(keys), np.concatenate(known)
-                    posts.append((keys, np.full(len(keys), set_id), known))
+                    keys, skipped, known = np.concatenate(keys), np.concatenate(skipped), np.concatenate(known)
+                    posts.append((keys, np.full(len(keys), set_id), np.minimum(skipped, 0xFFFF).astype(np.uint16), known))
                     held += len(keys)
             if held >= FLUSH_ROWS:
                 yield pack(posts)
-                posts, held = [], 0
+                posts, held, seen = [], 0, set()
         if held:
             yield pack(posts)
 
@@ -233,40 +256,42 @@ def _post(width: int, percent: int, order_value):
 
 
 def _sieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Unpack postings bucket by bucket and drop keys that only one set has."""
+    """Unpack postings bucket by bucket; drop those of repeated sets, and rare keys that only one set has."""
 
-    def unpack(blocks):
-        parts = []
-        for block in blocks:
-            n = len(block) // 16
-            parts.append((np.frombuffer(block, np.int64, n), np.frombuffer(block, np.int64, n, 8 * n)))
-        return [np.concatenate(x) for x in zip(*parts)]
+    def unpack(block):
+        n = len(block) // 18
+        return (np.frombuffer(block, np.int64, n), np.frombuffer(block, np.int64, n, 8 * n),
+                np.frombuffer(block, np.uint16, n, 16 * n))
 
-    def rows(keys, sets):
-        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sets)], ["key", "set_id"])
+    def rows(keys, sets, skipped):
+        return pa.RecordBatch.from_arrays([pa.array(keys), pa.array(sets), pa.array(skipped.astype(np.int32))],
+                                          ["key", "set_id", "skipped"])
 
     def sifted(blocks):
-        keys, sets = unpack(blocks)
+        keys, sets, skipped = (np.concatenate(x) for x in zip(*map(unpack, blocks)))
         by = np.lexsort((sets, keys))
-        keys, sets = keys[by], sets[by]
+        keys, sets, skipped = keys[by], sets[by], skipped[by]
         same = keys[1:] == keys[:-1]
         fresh = np.append(True, ~(same & (sets[1:] == sets[:-1])))
-        keys, sets = keys[fresh], sets[fresh]
+        keys, sets, skipped = keys[fresh], sets[fresh], skipped[fresh]
         same = keys[1:] == keys[:-1]
         shared = np.append(same, False) | np.append(False, same)
-        return rows(keys[shared], sets[shared])
+        return rows(keys[shared], sets[shared], skipped[shared])
 
-    bucket, held = None, []
+    bucket, held, met = None, [], np.zeros(0, np.int64)
     for batch in batches:
         for b, block in zip(batch.column(0).to_pylist(), batch.column(1)):
-            if b % 2:  # frequent shingles: shared for sure
-                yield rows(*unpack([block.as_buffer()]))
-                continue
-            if b != bucket and held:
-                yield sifted(held)
-                held = []
-            bucket = b
-            held.append(block.as_py())
+            if b != bucket:
+                if held:
+                    yield sifted(held)
+                bucket, held, met = b, [], np.zeros(0, np.int64)
+            if b % 2:  # frequent shingles: a set's postings are in one block, and those of its copies in others
+                keys, sets, skipped = unpack(block.as_py())
+                new = ~np.isin(sets, met)
+                met = np.union1d(met, sets)
+                yield rows(keys[new], sets[new], skipped[new])
+            else:
+                held.append(block.as_py())
     if held:
         yield sifted(held)
 
@@ -356,6 +381,12 @@ def _near_sizes(a: str, b: str, percent: int):
     return (100 * F.least(a, b)) >= (percent * F.greatest(a, b))
 
 
+def _enough(shared: Column | str, a: Column | str, b: Column | str, percent: int) -> Column:
+    """Whether sets of sizes a and b reach the threshold if they share so many shingles."""
+    shared, a, b = (F.col(x) if isinstance(x, str) else x for x in (shared, a, b))
+    return (100 + percent) * shared >= percent * (a + b)
+
+
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, id_col: str = "doc_id",
                    text_col: str = "text") -> DataFrame:
     """Group documents connected by links of Jaccard similarity >= percent / 100 over word shingles.
@@ -370,17 +401,18 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, id_col: s
     short_batches(spark)
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     order = spark.sparkContext.broadcast(shingle_order(docs, width, percent))
-    sets = materialize(docs.mapInArrow(_describe(width), "doc_id long, size long, set_id long, bitmap array<bigint>"),
-                       "sets")
+    sets = materialize(docs.mapInArrow(
+        _describe(width, order), "doc_id long, size long, set_id long, bitmap array<bigint>, centrality double"), "sets")
     first = materialize(sets.filter("set_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("node"), F.max("size").alias("size")), "distinct-sets")
+        F.min("doc_id").alias("node"), F.max("size").alias("size"), F.max("centrality").alias("centrality")), "distinct-sets")
     postings = materialize(
         docs.mapInArrow(_post(width, percent, order), "bucket long, block binary").repartition("bucket")
-        .sortWithinPartitions("bucket").mapInArrow(_sieve, "key long, set_id long")
-        .join(first, "set_id").select("key", "node", "size"), "shared-keys")
+        .sortWithinPartitions("bucket").mapInArrow(_sieve, "key long, set_id long, skipped int")
+        .join(first, "set_id").select("key", "node", "size", "centrality", (F.col("size") - F.col("skipped")).alias("most")),
+        "shared-keys")
 
     leaders = postings.groupBy("key").agg(
-        F.min_by(F.struct("node", "size"), F.struct(F.xxhash64("node"), "node")).alias("leader"))
+        F.max_by(F.struct("node", "size"), F.struct("centrality", "node")).alias("leader"))
     stars = (postings.join(leaders, "key").filter(F.col("node") != F.col("leader.node"))
              .filter(_near_sizes("size", "leader.size", percent))
              .select(F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b")).distinct())
@@ -388,14 +420,17 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, id_col: s
     links = _verified(stars, sets, docs, width, percent)
     groups = connected_components(links)
 
-    named = materialize(postings.join(groups, "node", "left")
+    able = postings.filter(_enough("most", "size", F.ceil(F.col("size") * percent / 100), percent)).drop("centrality")
+    named = materialize(able.join(groups, "node", "left")
                         .withColumn("component", F.coalesce("component", "node")), "named-keys")
-    split = (named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low < high").select("key"))
-    apart = named.join(split, "key")
-    left, right = (apart.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "component")])
+    split = (named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                      F.min("size").alias("least_size"))
+             .filter("low < high").select("key", "least_size"))
+    apart = named.join(split, "key").filter(_enough("most", "size", "least_size", percent))
+    left, right = (apart.select("key", *[F.col(c).alias(f"{c}_{side}") for c in ("node", "size", "most", "component")])
                    for side in "ab")
     rest = (left.join(right, "key").filter("component_a < component_b").filter(_near_sizes("size_a", "size_b", percent))
+            .filter(_enough(F.least("most_a", "most_b"), "size_a", "size_b", percent))
             .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct())
     more = _verified(rest.join(stars, ["a", "b"], "left_anti"), sets, docs, width, percent)
     groups = connected_components(links.union(more))

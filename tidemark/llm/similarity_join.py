@@ -420,8 +420,7 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 75, id_col: s
     links = _verified(stars, sets, docs, width, percent)
     groups = connected_components(links)
 
-    able = postings.filter(_enough("most", "size", F.ceil(F.col("size") * percent / 100), percent)).drop("centrality")
-    named = materialize(able.join(groups, "node", "left")
+    named = materialize(postings.drop("centrality").join(groups, "node", "left")
                         .withColumn("component", F.coalesce("component", "node")), "named-keys")
     split = (named.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                       F.min("size").alias("least_size"))

@@ -43,9 +43,9 @@ def collected(docs):
     return {r["doc_id"]: r["text"] for r in docs.collect()}
 
 
-def test_similar_groups_equal_brute_force(docs):
+def brute_force_groups(texts):
     sets, parent = {}, {}
-    for i, text in collected(docs).items():
+    for i, text in texts.items():
         w = (text or "").encode().lower().split()
         sets[i] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
         parent[i] = i
@@ -57,8 +57,29 @@ def test_similar_groups_equal_brute_force(docs):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             low, high = sorted((find(a), find(b)))
             parent[high] = low
+    return {i: (len(s), find(i)) for i, s in sets.items()}
+
+
+def test_similar_groups_equal_brute_force(docs):
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similarity_join.similar_groups(docs).collect()}
-    assert got == {i: (len(s), find(i)) for i, s in sets.items()}
+    assert got == brute_force_groups(collected(docs))
+
+
+@pytest.mark.parametrize("with_original", [True, False])
+def test_similar_groups_of_many_altered_copies(spark, with_original):
+    """Copies around the threshold to each other: some link through the original, some through other copies, some not."""
+    r, original = random.Random(3), prose(1, 150).split()
+    texts = [" ".join(original)] * 3 if with_original else []
+    for k in range(240):
+        words = original[r.choice([0, 0, 5, 20]):]
+        for edit in range(r.randint(1, 7)):
+            words[r.randrange(len(words))] = f"new{k % 200}x{edit}"
+        texts.append(" ".join(words))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in similarity_join.similar_groups(rows).collect()}
+    expected = brute_force_groups(dict(enumerate(texts)))
+    assert len({c for _, c in expected.values()}) > 5
+    assert got == expected
 
 
 def test_similar_groups_of_no_documents(docs):
@@ -282,3 +303,8 @@ def test_main_text_of_a_page(spark):
     got = main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert sorted(tuple(r) for r in got if r["url"]) == [
         (1, "u", "Cats & dogs They live together here. It works well for most of them."), (3, "v", "")]
+
+
+def test_tags_inside_words_leave_them_whole():
+    blocks = main_text.page_blocks('<p>super<wbr>cali icon<img src="a.png">ography one<br>two</p>')
+    assert [text for _, text in blocks] == ["supercali iconography one two"]

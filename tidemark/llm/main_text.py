@@ -69,7 +69,8 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], str]]:
                 close = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(page, at)
                 at = close.end() if close else len(page)
         elif tag in VOID_TAGS:
-            text.append(" ")
+            if tag in ("br", "hr"):  # others, like wbr and img, may stand inside a word
+                text.append(" ")
         else:
             if tag in BLOCK_TAGS:
                 end_block()

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
-from tidemark.plans import bars, features, forecast, regimes, tables
+from tidemark.plans import bars, features, forecast, portfolio, regimes, tables
 
 
 def _plan(df) -> str:
@@ -52,3 +52,14 @@ def test_range_read_pushes_filters_and_prunes_columns(spark, small):
     for line in scans:
         assert "PushedFilters: [IsNotNull(freq), IsNotNull(ts), EqualTo(freq,1d), LessThan(ts," in line
         assert "source" not in line.split("ReadSchema:")[1]
+
+
+@pytest.mark.parametrize("fn", [portfolio.covariance_ewma])
+def test_panel_values_are_moved_in_blocks(spark, small, fn, monkeypatch):
+    """A symbol is in many portfolios, so rows per portfolio, date and member would outgrow the bars."""
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: (plans.append(_plan(self._df)), write(self, *a, **k))[1])
+    plans.append(_plan(fn(spark, small)))
+    dealt = [line for plan in plans for line in plan.splitlines() if "Exchange hashpartitioning(portfolio_id" in line]
+    assert dealt
+    assert not any(re.search(r"\bts#", line.split("ENSURE")[0]) for line in dealt)

@@ -54,7 +54,9 @@ def test_range_read_pushes_filters_and_prunes_columns(spark, small):
         assert "source" not in line.split("ReadSchema:")[1]
 
 
-@pytest.mark.parametrize("fn", [portfolio.covariance_ewma, portfolio.covariance_sample, performance.lookback_universe, portfolio.expected_returns, portfolio.complete_returns, portfolio.add_cash, performance.rebalance_schedule, portfolio.align_panel])
+@pytest.mark.parametrize("fn", [portfolio.covariance_ewma, portfolio.covariance_sample, portfolio.expected_returns,
+                                portfolio.complete_returns, portfolio.add_cash, portfolio.align_panel,
+                                performance.lookback_universe, performance.rebalance_schedule])
 def test_panel_values_are_moved_in_blocks(spark, small, fn, monkeypatch):
     """A symbol is in many portfolios, so rows per portfolio, date and member would outgrow the bars."""
     plans, write = [], DataFrameWriter.parquet

@@ -1,6 +1,7 @@
 """Removal of repeated text against a brute-force version; all texts are made up for the tests."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -75,3 +76,16 @@ def test_merged_order_is_sorted():
     merged = [rotations[i] for i in order]
     assert merged == sorted(rotations)
     assert fresh.tolist() == [i == 0 or merged[i] != merged[i - 1] for i in range(len(merged))]
+
+
+def test_a_bucket_is_merged_in_bounded_memory():
+    """Several tasks share an executor, so each may take 1 GB for the runs of an average bucket."""
+    r, runs = random.Random(5), 5_000
+    text = np.frombuffer(b"".join(bytes(r.choices(b"abcdefgh ", k=66)) + b"\xff" for _ in range(runs)), np.uint8)
+    tracemalloc.start()
+    try:
+        repeated_text.earlier_strings(text, np.arange(runs), 50)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak / runs * repeated_text.BUCKET_RUNS < 1e9

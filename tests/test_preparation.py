@@ -61,3 +61,10 @@ def test_channels_cover_the_rows_before(spark, lookback):
         slope, level = np.polyfit(x, y, 1)
         assert row.mid == pytest.approx(level + slope * x[-1])
         assert row.sigma == pytest.approx(np.std(y - level - slope * x), abs=1e-9)
+
+
+def test_later_splits_are_multiplied_in_one_pass(spark, small):
+    """A frame that ends with the series is worked out anew for every row, which takes the square of its length."""
+    plan = prep.adjust_splits(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "product(" in plan
+    assert not any("product(" in line and "unboundedfollowing" in line for line in plan.splitlines())

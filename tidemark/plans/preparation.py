@@ -41,7 +41,8 @@ def adjust_splits(spark: SparkSession, root: str) -> DataFrame:
     drop = F.when((before > 0) & (F.col("close") > 0), before / F.col("close"))
     rows = clean_series(spark, root, freq="1d").withColumn(
         "ratio", F.when(drop >= SPLIT_RATIO, F.floor(drop + 0.5)).otherwise(1).cast("double"))
-    later = F.product("ratio").over(by_time.rowsBetween(1, Window.unboundedFollowing))
+    newest_first = Window.partitionBy("symbol").orderBy(F.desc("ts"))  # a running product takes each row once
+    later = F.product("ratio").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
     rows = rows.withColumn("factor", F.coalesce(later, F.lit(1.0)))
     return rows.select("symbol", "ts", *[(F.col(c) / F.col("factor")).alias(c) for c in PRICE_COLS[:4]],
                        (F.col("volume") * F.col("factor")).try_cast("long").alias("volume"), "factor")

@@ -65,3 +65,11 @@ def test_panel_values_are_moved_in_blocks(spark, small, fn, monkeypatch):
     dealt = [line for plan in plans for line in plan.splitlines() if "Exchange hashpartitioning(portfolio_id" in line]
     assert dealt
     assert not any(re.search(r"\bts#", line.split("ENSURE")[0]) for line in dealt)
+
+
+@pytest.mark.parametrize("fn", [bars.ema_macd, bars.regime_features])
+def test_rows_of_a_chunk_are_sorted_once(spark, small, fn):
+    """A sort holds all rows of a task, so one for every window adds up to many times the rows."""
+    plan = _plan(fn(spark, small))
+    sorts = re.findall(r"Sort \[[^\]]*_chunk#", plan)
+    assert len(sorts) == len(re.findall(r"hashpartitioning\([^)]*_chunk#", plan)) > 0

@@ -24,3 +24,10 @@ def test_layouts(spark):
     day = datetime(2024, 1, 2, tzinfo=timezone.utc)
     assert {r.ts.astimezone(timezone.utc) for r in got} == {day}
     assert [tuple(r) for r in refused_tables(rows).collect()] == [("d", "Z", ["low", "volume"], 1)]
+
+
+def test_names_of_a_row_are_compared_once(spark):
+    """Whatever reads a column's place must not look for it again, as that took most of the time."""
+    rows = spark.createDataFrame(ROWS, "table string, symbol string, cells map<string,string>")
+    plan = normalize_bars(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("map_keys(") == 1

@@ -35,18 +35,16 @@ def as_cells(table: DataFrame, name: Column, symbol: Column, columns: list[tuple
 
 
 def _columns(rows: DataFrame) -> DataFrame:
-    """Add ``found`` (for each bars column the delivered name that holds it) and ``missing``."""
-    suffix = F.concat(F.lit("_"), F.lower("symbol"))
-
-    def plain(name: Column) -> Column:
-        name = F.lower(F.trim(name))
-        return F.when(F.endswith(name, suffix), F.left(name, F.length(name) - F.length(suffix))).otherwise(name)
-
+    """Add ``found`` (for each bars column its place among the cells, from 0) and ``missing``."""
     def first(names: list[str]) -> Column:
-        return F.coalesce(*[F.get(F.filter(F.map_keys("cells"), lambda k: plain(k) == n), F.lit(0)) for n in names])
-
-    rows = rows.withColumn("symbol", norm_symbol("symbol"))
-    rows = rows.withColumn("found", F.struct(*[first(names).alias(c) for c, names in COLUMN_NAMES.items()]))
+        places = [F.nullif(F.array_position("names", n), F.lit(0)) for name in names
+                  for n in (F.lit(name), F.concat(F.lit(f"{name}_"), F.lower("symbol")))]
+        return F.coalesce(*[F.least(*both) for both in zip(places[::2], places[1::2])]) - 1
+
+    names = F.transform(F.map_keys("cells"), lambda k: F.lower(F.trim(k)))
+    # As rows of their own, names and places are worked out once, however often they are used.
+    rows = rows.withColumn("symbol", norm_symbol("symbol")).select("*", F.explode(F.array(names)).alias("names"))
+    rows = rows.select("*", F.explode(F.array(F.struct(*[first(n).cast("int").alias(c) for c, n in COLUMN_NAMES.items()]))).alias("found"))
     return rows.withColumn("missing", F.array_compact(F.array(
         *[F.when(F.col(f"found.{c}").isNull(), F.lit(c)) for c in COLUMN_NAMES])))
 
@@ -59,7 +57,7 @@ def normalize_bars(rows: DataFrame) -> DataFrame:
     included; NaN becomes null, and other columns are dropped.
     """
     rows = _columns(rows).filter(F.size("missing") == 0)
-    value = {c: F.element_at("cells", F.col(f"found.{c}")) for c in COLUMN_NAMES}
+    value = {c: F.get(F.map_values("cells"), F.col(f"found.{c}")) for c in COLUMN_NAMES}
     return rows.select(
         "symbol", value["ts"].cast("timestamp").alias("ts"),
         *[no_nan(value[c].cast("double")).alias(c) for c in ("open", "high", "low", "close")],

@@ -56,14 +56,20 @@ def test_range_read_pushes_filters_and_prunes_columns(spark, small):
 
 @pytest.mark.parametrize("fn", [portfolio.covariance_ewma, portfolio.covariance_sample, portfolio.expected_returns,
                                 portfolio.complete_returns, portfolio.add_cash, portfolio.align_panel,
+                                portfolio.holding_values,
                                 performance.lookback_universe, performance.rebalance_schedule])
 def test_panel_values_are_moved_in_blocks(spark, small, fn, monkeypatch):
     """A symbol is in many portfolios, so rows per portfolio, date and member would outgrow the bars."""
     plans, write = [], DataFrameWriter.parquet
     monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: (plans.append(_plan(self._df)), write(self, *a, **k))[1])
-    plans.append(_plan(fn(spark, small)))
-    dealt = [line for plan in plans for line in plan.splitlines() if "Exchange hashpartitioning(portfolio_id" in line]
-    assert dealt
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if no side of a join were small
+    try:
+        plans.append(_plan(fn(spark, small)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    lines = [line for plan in plans for line in plan.splitlines()]
+    dealt = [line for line in lines if re.search(r"Exchange hashpartitioning\((portfolio_id|benchmark)#", line)]
+    assert any("hashpartitioning(portfolio_id" in line for line in dealt)
     assert not any(re.search(r"\bts#", line.split("ENSURE")[0]) for line in dealt)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameWriter
 
-from tidemark.plans import bars, features, forecast, performance, portfolio, regimes, tables
+from tidemark.plans import bars, features, forecast, performance, portfolio, regimes, strategy, tables
 
 
 def _plan(df) -> str:
@@ -57,7 +57,8 @@ def test_range_read_pushes_filters_and_prunes_columns(spark, small):
 @pytest.mark.parametrize("fn", [portfolio.covariance_ewma, portfolio.covariance_sample, portfolio.expected_returns,
                                 portfolio.complete_returns, portfolio.add_cash, portfolio.align_panel,
                                 portfolio.holding_values, portfolio.beta_alpha, portfolio.portfolio_metrics,
-                                performance.lookback_universe, performance.rebalance_schedule])
+                                performance.lookback_universe, performance.rebalance_schedule,
+                                strategy.mean_reversion])
 def test_panel_values_are_moved_in_blocks(spark, small, fn, monkeypatch):
     """A symbol is in many portfolios, so rows per portfolio, date and member would outgrow the bars."""
     plans, write = [], DataFrameWriter.parquet

@@ -58,7 +58,7 @@ def test_range_read_pushes_filters_and_prunes_columns(spark, small):
                                 portfolio.complete_returns, portfolio.add_cash, portfolio.align_panel,
                                 portfolio.holding_values, portfolio.beta_alpha, portfolio.portfolio_metrics,
                                 performance.lookback_universe, performance.rebalance_schedule,
-                                strategy.mean_reversion, strategy.region_scaled_reversion])
+                                strategy.mean_reversion, strategy.region_scaled_reversion, strategy.sharpe_rebalance])
 def test_panel_values_are_moved_in_blocks(spark, small, fn, monkeypatch):
     """A symbol is in many portfolios, so rows per portfolio, date and member would outgrow the bars."""
     plans, write = [], DataFrameWriter.parquet
